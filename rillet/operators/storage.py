@@ -63,3 +63,8 @@ def write_step_text(df: DataFrame, step: str) -> str:
     path = f"{step.rstrip('/')}/{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
     df.write.mode("errorifexists").text(path)
     return path
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

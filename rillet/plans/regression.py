@@ -86,7 +86,6 @@ def regression_report_line_job(spark: SparkSession, folder: str,
 
 
 REFERENCE_SQL_JOBS = [
-    ("ingest_points", points_job, False),
     ("train_test_split", train_test_split_job, False),
     ("elastic_net_fit", elastic_net_fit_job, False),
     ("elastic_net_holdout", elastic_net_holdout_job, False),
