@@ -1,0 +1,64 @@
+"""Random-hyperplane (SimHash) signatures of items and banded candidate search.
+
+An item is the vector of its ratings over users. Bit ``b`` of its signature is the sign of the
+vector's projection on a random hyperplane whose coordinate for user ``u`` is +1 or -1, taken from
+bit ``b`` of a seeded hash of ``u``. Two items agree on a bit with probability ``1 - angle/pi``,
+so items with a high cosine share most bits. The projections are sums over rating rows, computed
+by one aggregation (partial sums per map task, at most 64 rows per item per task).
+
+Signatures are cut into bands; items that agree on every bit of some band become candidates.
+Only candidates are then scored exactly, so the search never forms every co-rated pair.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SIGNATURE_BITS = 64
+SEED = 7177
+
+
+def signatures(ratings: DataFrame, bits: int = SIGNATURE_BITS, seed: int = SEED) -> DataFrame:
+    """``(item_id, signature)`` with ``signature`` a ``bits``-bit integer (bits <= 64)."""
+    if not 1 <= bits <= 64:
+        raise ValueError("bits must be between 1 and 64")
+    rows = ratings.where(F.col("rating").isNotNull()).select(
+        "item_id", "rating", F.xxhash64(F.col("user_id"), F.lit(seed)).alias("h")
+    )
+    bit = F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("bit")
+    signed = rows.select("item_id", "rating", "h", bit).select(
+        "item_id", "bit",
+        F.when(F.expr("shiftright(h, bit) & 1") == 1, F.col("rating"))
+        .otherwise(-F.col("rating")).alias("v"),
+    )
+    projections = signed.groupBy("item_id", "bit").agg(F.sum("v").alias("p"))
+    return projections.groupBy("item_id").agg(
+        F.bit_or(F.when(F.col("p") > 0, F.expr("shiftleft(CAST(1 AS BIGINT), bit)"))
+                 .otherwise(F.lit(0).cast("long"))).alias("signature")
+    )
+
+
+def band_keys(sigs: DataFrame, bands: int, bits: int = SIGNATURE_BITS) -> DataFrame:
+    """``(item_id, band, band_value)``: the signature cut into ``bands`` equal slices."""
+    width = bits // bands
+    mask = (1 << width) - 1
+    band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")
+    return sigs.select("item_id", "signature", band).select(
+        "item_id", "band",
+        F.expr(f"shiftright(signature, band * {width}) & {mask}").alias("band_value"),
+    )
+
+
+def candidates_for(sigs: DataFrame, anchors: DataFrame, bands: int = 16,
+                   bits: int = SIGNATURE_BITS) -> DataFrame:
+    """``(anchor_id, item_id)`` for every other item sharing at least one band with an anchor."""
+    keyed = band_keys(sigs, bands, bits)
+    anchor_keys = keyed.join(F.broadcast(anchors.select("item_id").distinct()), "item_id",
+                             "left_semi").withColumnRenamed("item_id", "anchor_id")
+    return (
+        anchor_keys.join(keyed, ["band", "band_value"])
+        .where(F.col("item_id") != F.col("anchor_id"))
+        .select("anchor_id", "item_id")
+        .distinct()
+    )
