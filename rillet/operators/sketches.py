@@ -27,7 +27,7 @@ CMS_DEPTH = 6
 CMS_SEED = 20240601
 
 
-def distinct_count(df: DataFrame, col: str, rsd: float = 0.005) -> DataFrame:
+def distinct_count(df: DataFrame, col: str, rsd: float = 0.007) -> DataFrame:
     """One row: estimated number of distinct values of ``col``."""
     return df.agg(F.approx_count_distinct(col, rsd).alias("distinct"))
 

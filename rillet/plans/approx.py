@@ -13,7 +13,7 @@ DEFAULT_ANCHOR = 11
 
 
 def approx_distinct_users_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct raters (HyperLogLog++, about 0.5% standard error)."""
+    """Estimated distinct raters (HyperLogLog++, about 0.6% standard error)."""
     est = sketches.distinct_count(tables.read_ratings(spark, folder).select("user_id"), "user_id")
     return est.select(F.col("distinct").cast("long").alias("users"))
 
@@ -67,7 +67,8 @@ def approx_similar_items(ratings: DataFrame, anchor: int, k: int = 50, min_stren
         "user_id", F.col("rating").alias("rating_a"))
     other = rows.join(cands.select("item_id"), "item_id", "left_semi").select(
         "user_id", "item_id", F.col("rating").alias("rating_b"))
-    sums = similarity.pair_sums(anchor_rows.join(other, "user_id"), ["item_id"])
+    sums = similarity.pair_sums(anchor_rows.join(other.hint("shuffle_merge"), "user_id"),
+                                ["item_id"])
     scored = similarity.scores_from_sums(sums, ["item_id"])
     good = scored.where((F.col("score") > min_score) & (F.col("strength") > min_strength))
     return ranking.top_k(good, similarity.best_first(), k).select(
