@@ -100,7 +100,7 @@ def breadth_first(spark: SparkSession, edge_df: DataFrame, sources: list[int], m
     if finished():
         return result()
 
-    n_parts = spark.sparkContext.defaultParallelism
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cached_edges = (
         edge_df.select("src", "dst").repartition(n_parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     )
