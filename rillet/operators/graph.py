@@ -15,7 +15,7 @@ Several sources are searched at once by carrying the source id through every ste
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import storage
@@ -57,6 +57,10 @@ def _committed_levels(spark: SparkSession, store: str) -> list[str]:
         paths.append(path)
 
 
+def _pair_key(source, target) -> F.Column:
+    return F.concat_ws(":", source.cast("string"), target.cast("string"))
+
+
 def breadth_first(spark: SparkSession, edge_df: DataFrame, sources: list[int], max_depth: int,
                   store: str, targets: list[tuple[int, int]] | None = None) -> DataFrame:
     """Least hop distance from each source to every vertex it reaches within ``max_depth``.
@@ -65,34 +69,35 @@ def breadth_first(spark: SparkSession, edge_df: DataFrame, sources: list[int], m
     ``distance - 1`` into the vertex (0 for the source itself). The search stops at an empty
     frontier, after ``max_depth`` levels, or, when ``targets`` (``(source, target)`` pairs) are
     given, once every target is reached. Levels already committed in ``store`` are reused.
+
+    The size of each new level and the number of targets it reaches are observed while the level
+    is written, so deciding whether to go on costs no extra pass over the data.
     """
     if max_depth < 0:
         raise ValueError("max_depth must be non-negative")
     source_ids = sorted(set(int(s) for s in sources))
+    wanted = sorted(set(f"{int(s)}:{int(t)}" for s, t in targets)) if targets else []
+    is_target = _pair_key(F.col("source"), F.col("id")).isin(wanted) if wanted else F.lit(False)
+
     levels = _committed_levels(spark, store)
-    if not levels:
+    if levels:
+        stored = spark.read.parquet(*levels).agg(
+            F.count(F.when(F.col("distance") == len(levels) - 1, 1)).alias("rows"),
+            F.count(F.when(is_target, 1)).alias("found"),
+        ).first()
+        last_rows, found = stored["rows"], stored["found"]
+    else:
         seed = spark.createDataFrame(
             [(s, s, 0, 0) for s in source_ids],
             "source long, id long, distance int, hits long",
         )
         levels = [storage.write_step(seed, _level_path(store, 0))]
-
-    pairs = None
-    if targets:
-        pairs = spark.createDataFrame(
-            sorted(set((int(s), int(t)) for s, t in targets)), "source long, id long"
-        )
+        last_rows = len(source_ids)
+        found = sum(1 for s in source_ids if f"{s}:{s}" in wanted)
 
     def finished() -> bool:
-        depth = len(levels) - 1
-        if depth >= max_depth or spark.read.parquet(levels[-1]).isEmpty():
-            return True
-        if pairs is not None:
-            found = spark.read.parquet(*levels).join(
-                F.broadcast(pairs), ["source", "id"], "left_semi"
-            ).count()
-            return found == pairs.count()
-        return False
+        return (len(levels) - 1 >= max_depth or last_rows == 0
+                or (bool(wanted) and found >= len(wanted)))
 
     def result() -> DataFrame:
         return spark.read.parquet(*levels[: max_depth + 1])
@@ -117,7 +122,13 @@ def breadth_first(spark: SparkSession, edge_df: DataFrame, sources: list[int], m
             new = arrivals.join(seen, ["source", "id"], "left_anti").select(
                 "source", "id", F.lit(d + 1).alias("distance"), "hits"
             )
+            watch = Observation(f"bfs-level-{d + 1}")
+            new = new.observe(watch, F.count(F.lit(1)).alias("rows"),
+                              F.count(F.when(is_target, 1)).alias("found"))
             levels.append(storage.write_step(new, _level_path(store, d + 1)))
+            metrics = watch.get
+            last_rows = metrics["rows"]
+            found += metrics["found"]
             if finished():
                 return result()
     finally:
