@@ -1,7 +1,9 @@
 """Fixed-size summaries: distinct counts, quantiles, count-min frequencies and heavy hitters.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), mergeable partial
-  states of a few kilobytes per group.
+* Distinct counts use HyperLogLog. A single large count uses Spark's DataSketches HLL
+  (``hll_sketch_agg``, one compact binary buffer, 2^16 registers for about 0.4% error); per-group
+  counts use HyperLogLog++ (``approx_count_distinct``), whose small-cardinality mode is exact-ish
+  and whose partial states are a few kilobytes per group.
 * Quantiles use ``percentile_approx`` (a Greenwald-Khanna summary); the answer is always one of
   the input values.
 * The count-min sketch is a ``depth x width`` table of counters. Every row adds one to one cell
@@ -27,9 +29,9 @@ CMS_DEPTH = 6
 CMS_SEED = 20240601
 
 
-def distinct_count(df: DataFrame, col: str, rsd: float = 0.007) -> DataFrame:
-    """One row: estimated number of distinct values of ``col``."""
-    return df.agg(F.approx_count_distinct(col, rsd).alias("distinct"))
+def distinct_count(df: DataFrame, col: str, lg_config_k: int = 16) -> DataFrame:
+    """One row: estimated number of distinct values of ``col`` (error about 1.04/2^(lgK/2))."""
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).alias("distinct"))
 
 
 def distinct_per_group(df: DataFrame, key: str, col: str, rsd: float = 0.02,

@@ -13,7 +13,7 @@ DEFAULT_ANCHOR = 11
 
 
 def approx_distinct_users_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct raters (HyperLogLog++, about 0.6% standard error)."""
+    """Estimated distinct raters (HyperLogLog with 2^16 registers, about 0.4% error)."""
     est = sketches.distinct_count(tables.read_ratings(spark, folder).select("user_id"), "user_id")
     return est.select(F.col("distinct").cast("long").alias("users"))
 
