@@ -4,7 +4,7 @@ An item is the vector of its ratings over users. Bit ``b`` of its signature is t
 vector's projection on a random hyperplane whose coordinate for user ``u`` is +1 or -1, taken from
 bit ``b`` of a seeded hash of ``u``. Two items agree on a bit with probability ``1 - angle/pi``,
 so items with a high cosine share most bits. The projections are sums over rating rows, computed
-by one aggregation (partial sums per map task, at most 64 rows per item per task).
+by one aggregation of 64 conditional sums per item (partial sums per map task).
 
 Signatures are cut into bands; items that agree on every bit of some band become candidates.
 Only candidates are then scored exactly, so the search never forms every co-rated pair.
@@ -20,23 +20,27 @@ SEED = 7177
 
 
 def signatures(ratings: DataFrame, bits: int = SIGNATURE_BITS, seed: int = SEED) -> DataFrame:
-    """``(item_id, signature)`` with ``signature`` a ``bits``-bit integer (bits <= 64)."""
+    """``(item_id, signature)`` with ``signature`` a ``bits``-bit integer (bits <= 64).
+
+    The ``bits`` projections are ``bits`` conditional sums of one aggregation per item, so each
+    rating row is read once and the partial aggregate holds ``bits`` doubles per item.
+    """
     if not 1 <= bits <= 64:
         raise ValueError("bits must be between 1 and 64")
     rows = ratings.where(F.col("rating").isNotNull()).select(
         "item_id", "rating", F.xxhash64(F.col("user_id"), F.lit(seed)).alias("h")
     )
-    bit = F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("bit")
-    signed = rows.select("item_id", "rating", "h", bit).select(
-        "item_id", "bit",
-        F.when(F.expr("shiftright(h, bit) & 1") == 1, F.col("rating"))
-        .otherwise(-F.col("rating")).alias("v"),
-    )
-    projections = signed.groupBy("item_id", "bit").agg(F.sum("v").alias("p"))
-    return projections.groupBy("item_id").agg(
-        F.bit_or(F.when(F.col("p") > 0, F.expr("shiftleft(CAST(1 AS BIGINT), bit)"))
-                 .otherwise(F.lit(0).cast("long"))).alias("signature")
-    )
+    r, h = F.col("rating"), F.col("h")
+    projections = rows.groupBy("item_id").agg(*[
+        F.sum(F.when(F.shiftright(h, b).bitwiseAND(F.lit(1)) == 1, r).otherwise(-r)).alias(f"p{b}")
+        for b in range(bits)
+    ])
+    signature = F.lit(0).cast("long")
+    for b in range(bits):
+        signature = signature.bitwiseOR(
+            F.when(F.col(f"p{b}") > 0, F.shiftleft(F.lit(1).cast("long"), b))
+            .otherwise(F.lit(0).cast("long")))
+    return projections.select("item_id", signature.alias("signature"))
 
 
 def band_keys(sigs: DataFrame, bands: int, bits: int = SIGNATURE_BITS) -> DataFrame:
@@ -50,7 +54,7 @@ def band_keys(sigs: DataFrame, bands: int, bits: int = SIGNATURE_BITS) -> DataFr
     )
 
 
-def candidates_for(sigs: DataFrame, anchors: DataFrame, bands: int = 16,
+def candidates_for(sigs: DataFrame, anchors: DataFrame, bands: int = 8,
                    bits: int = SIGNATURE_BITS) -> DataFrame:
     """``(anchor_id, item_id)`` for every other item sharing at least one band with an anchor."""
     keyed = band_keys(sigs, bands, bits)

@@ -53,7 +53,7 @@ def approx_top_words_job(spark: SparkSession, folder: str, k: int = 20) -> DataF
 
 
 def approx_similar_items(ratings: DataFrame, anchor: int, k: int = 50, min_strength: int = 10,
-                         min_score: float = 0.0, bands: int = 16) -> DataFrame:
+                         min_score: float = 0.0, bands: int = 8) -> DataFrame:
     """Near neighbours of ``anchor``: SimHash band matches, then exact co-rating scores.
 
     Only items that share a signature band with the anchor are scored, with the same cosine and
