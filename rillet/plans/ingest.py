@@ -50,7 +50,7 @@ def catalog_title_upsert_job(spark: SparkSession, folder: str, batches: int = 4,
                                        batches)
 
 
-REFERENCE_SQL_JOBS = [
+EXPECTED_SQL_JOBS = [
     ("ingest_ratings", ingest_ratings_job, False),
     ("ingest_people", ingest_people_job, False),
     ("ingest_readings", ingest_readings_job, False),

@@ -85,7 +85,7 @@ def regression_report_line_job(spark: SparkSession, folder: str,
     raise ValueError("model must be 'elastic_net' or 'gd_ridge'")
 
 
-REFERENCE_SQL_JOBS = [
+EXPECTED_SQL_JOBS = [
     ("train_test_split", train_test_split_job, False),
     ("elastic_net_fit", elastic_net_fit_job, False),
     ("elastic_net_holdout", elastic_net_holdout_job, False),

@@ -85,7 +85,7 @@ def top_titles_report_lines_job(spark: SparkSession, folder: str, k: int = 10,
     return lines.orderBy("pos")
 
 
-REFERENCE_SQL_JOBS = [
+EXPECTED_SQL_JOBS = [
     ("spend_report_lines", spend_report_lines_job, True),
     ("temperature_report_lines", temperature_report_lines_job, True),
     ("word_report_lines", word_report_lines_job, True),
