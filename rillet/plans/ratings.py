@@ -118,3 +118,31 @@ def ratings_per_user_histogram_job(spark: SparkSession, folder: str) -> DataFram
 def catalog_titles_job(spark: SparkSession, folder: str) -> DataFrame:
     """The item-to-title table of the catalogue (last used line per id wins)."""
     return catalog_titles(tables.read_catalog_lines(spark, folder))
+
+
+def best_rated_items(ratings: DataFrame, catalog_lines: DataFrame, min_ratings: int = 100,
+                     k: int = 10) -> DataFrame:
+    """The ``k`` items with the highest mean rating among those with at least ``min_ratings``
+    non-null ratings (ties by more ratings, then lower id), ranked, with titles."""
+    per_item = (
+        ratings.where(F.col("rating").isNotNull())
+        .groupBy("item_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
+        .where(F.col("n") >= min_ratings)
+    )
+    best = ranking.top_k(per_item, [F.desc("mean_rating"), F.desc("n"), F.asc("item_id")], k)
+    titles = catalog_titles(_catalog_for_ids(catalog_lines, best.select("item_id")))
+    return (
+        best.join(F.broadcast(titles), "item_id", "left")
+        .select(F.col("rank").cast("int").alias("rank"), "item_id", "title", "n", "mean_rating")
+        .orderBy("rank")
+    )
+
+
+def best_rated_items_job(spark: SparkSession, folder: str, min_ratings: int = 100,
+                         k: int = 10) -> DataFrame:
+    return best_rated_items(tables.read_ratings(spark, folder),
+                            tables.read_catalog_lines(spark, folder), min_ratings, k)
+
+
+EXPECTED_SQL_JOBS = [("best_rated_items", best_rated_items_job, True)]

@@ -32,3 +32,23 @@ def station_max_temp_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_temp_range_job(spark: SparkSession, folder: str) -> DataFrame:
     return stats.station_range(tables.read_readings(spark, folder))
+
+
+def station_wettest_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, the day with the most precipitation (ties to the earliest day), in mm.
+
+    ``PRCP`` values are tenths of a millimetre; one aggregation picks the day with ``max_by``.
+    """
+    r = tables.read_readings(spark, folder)
+    rain = r.where((F.col("kind") == "PRCP") & F.col("tenths_c").isNotNull())
+    rank_key = F.struct(F.col("tenths_c"), (-F.col("obs_date").try_cast("long")).alias("earlier"))
+    return (
+        rain.groupBy("station_id")
+        .agg(F.max_by("obs_date", rank_key).alias("obs_date"),
+             F.max("tenths_c").alias("tenths"))
+        .select("station_id", "obs_date", (F.col("tenths") / F.lit(10.0)).alias("prcp_mm"))
+        .orderBy("station_id")
+    )
+
+
+EXPECTED_SQL_JOBS = [("station_wettest_day", station_wettest_day_job, True)]
