@@ -14,6 +14,8 @@ Several sources are searched at once by carrying the source id through every ste
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -122,7 +124,7 @@ def breadth_first(spark: SparkSession, edge_df: DataFrame, sources: list[int], m
             new = arrivals.join(seen, ["source", "id"], "left_anti").select(
                 "source", "id", F.lit(d + 1).alias("distance"), "hits"
             )
-            watch = Observation(f"bfs-level-{d + 1}")
+            watch = Observation(f"bfs-level-{d + 1}-{uuid.uuid4().hex}")
             new = new.observe(watch, F.count(F.lit(1)).alias("rows"),
                               F.count(F.when(is_target, 1)).alias("found"))
             levels.append(storage.write_step(new, _level_path(store, d + 1)))
