@@ -5,8 +5,8 @@ Repeated entries, repeated lines and self references are separate edges, and edg
 reversed.
 
 Breadth-first search runs as a loop of DataFrame joins, one per level. The level's frontier is
-joined to the edges (which are hash-partitioned by source once and cached, so only the frontier
-moves; adaptive execution broadcasts a small frontier), arrivals are counted per vertex, and
+joined to the edges (collapsed to distinct edges with copy counts and cached once; adaptive
+execution broadcasts a small frontier), arrivals are counted per vertex, and
 vertices seen at an earlier level are removed with an anti join. Each finished level is written
 to a store folder, which cuts the lineage and lets a stopped search resume from its last level.
 Several sources are searched at once by carrying the source id through every step.
@@ -107,9 +107,13 @@ def breadth_first(spark: SparkSession, edge_df: DataFrame, sources: list[int], m
     if finished():
         return result()
 
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Repeated edges collapse to one row with a copy count (a map-side combined aggregation), and
+    # the result is cached in its own partitioning: hashing by source would pin a hub vertex's
+    # whole out-list to one partition. A small frontier is broadcast against it; a large one is
+    # sort-merge joined, with adaptive skew splitting for hubs.
     cached_edges = (
-        edge_df.select("src", "dst").repartition(n_parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+        edge_df.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
         while True:
@@ -118,7 +122,7 @@ def breadth_first(spark: SparkSession, edge_df: DataFrame, sources: list[int], m
             arrivals = (
                 frontier.join(cached_edges, "src")
                 .groupBy("source", F.col("dst").alias("id"))
-                .agg(F.count(F.lit(1)).alias("hits"))
+                .agg(F.sum("copies").cast("long").alias("hits"))
             )
             seen = spark.read.parquet(*levels).select("source", "id")
             new = arrivals.join(seen, ["source", "id"], "left_anti").select(
