@@ -43,3 +43,10 @@ def write_lines(numbered_lines: DataFrame, folder: str, pos_col: str = "pos",
     """Write the lines as text files whose concatenation in file-name order is in ``pos`` order."""
     path = storage.write_step_text(numbered_lines.orderBy(pos_col).select(line_col), folder)
     return path
+
+
+def report_lines(df: DataFrame, template: str, columns: list[str], order: list[Column],
+                 step: str) -> DataFrame:
+    """``(pos, line)`` with ``line = format_string(template, *columns)`` numbered in ``order``."""
+    line = F.format_string(template, *[F.col(c) for c in columns]).alias("line")
+    return numbered(df.select(*df.columns, line), order, step).select("pos", "line")

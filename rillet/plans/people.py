@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import stats
+from rillet.operators.sql import run_sql
 from rillet.sources import tables
 
 # The selection of teenagers, written as SQL over a view named ``people``.
@@ -40,10 +41,9 @@ def friends_by_age_job(spark: SparkSession, folder: str) -> DataFrame:
     return friends_by_age(tables.read_people(spark, folder))
 
 
-def teenagers_sql(spark: SparkSession, people: DataFrame, view: str = "people") -> DataFrame:
-    """People aged 13 to 19, selected by a SQL statement over a registered view."""
-    people.createOrReplaceTempView(view)
-    return spark.sql(TEENAGERS_QUERY.replace("FROM people", f"FROM {view}"))
+def teenagers_sql(spark: SparkSession, people: DataFrame) -> DataFrame:
+    """People aged 13 to 19, selected by a SQL statement over a view named ``people``."""
+    return run_sql(spark, TEENAGERS_QUERY, people=people)
 
 
 def teenagers_sql_job(spark: SparkSession, folder: str) -> DataFrame:
