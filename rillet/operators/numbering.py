@@ -50,3 +50,13 @@ def report_lines(df: DataFrame, template: str, columns: list[str], order: list[C
     """``(pos, line)`` with ``line = format_string(template, *columns)`` numbered in ``order``."""
     line = F.format_string(template, *[F.col(c) for c in columns]).alias("line")
     return numbered(df.select(*df.columns, line), order, step).select("pos", "line")
+
+
+def store_and_write_lines(lines: DataFrame, folder: str, pos_col: str = "pos",
+                          line_col: str = "line") -> DataFrame:
+    """Store already numbered ``(pos, line)`` rows once, write them as ordered text from the
+    stored copy, and return the stored copy (so the lines are computed a single time)."""
+    spark = lines.sparkSession
+    stored = spark.read.parquet(storage.write_step(lines, f"{folder}/numbered"))
+    write_lines(stored, f"{folder}/lines", pos_col, line_col)
+    return stored.orderBy(pos_col)

@@ -81,8 +81,7 @@ def top_titles_report_lines_job(spark: SparkSession, folder: str, k: int = 10,
         F.col("rank").cast("long").alias("pos"),
         F.concat(or_null_text(F.col("title")), F.lit(": "), F.col("n").cast("string")).alias("line"),
     )
-    numbering.write_lines(lines, f"{write_to or run_folder(spark, 'top_titles_report')}/lines")
-    return lines.orderBy("pos")
+    return numbering.store_and_write_lines(lines, write_to or run_folder(spark, "top_titles_report"))
 
 
 EXPECTED_SQL_JOBS = [
