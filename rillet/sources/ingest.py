@@ -24,8 +24,13 @@ class Stored:
     path: str
 
 
-def _split_and_store(rows: DataFrame, ok: Column, out: str, keep: list[str],
-                     quarantine_cols: list[str] | None = None) -> Stored:
+def split_and_store(rows: DataFrame, ok: Column, out: str, keep: list[str],
+                    quarantine_cols: list[str] | None = None) -> Stored:
+    """Store the rows where ``ok`` holds (columns ``keep``) under ``out/valid`` and all other
+    rows (``ok`` false or null) under ``out/quarantine``; return both stored tables.
+
+    Works on any DataFrame, such as rows parsed by the raw-text readers.
+    """
     spark = rows.sparkSession
     valid_path = storage.write_step(rows.where(ok).select(*keep), f"{out}/valid")
     bad = rows.where(~ok | ok.isNull()).select(*(quarantine_cols or rows.columns))
@@ -36,26 +41,26 @@ def _split_and_store(rows: DataFrame, ok: Column, out: str, keep: list[str],
 def ingest_ratings(spark: SparkSession, folder: str, out: str) -> Stored:
     """Rating rows with a readable rating; rows with a null rating are quarantined."""
     rows = tables.read_ratings(spark, folder)
-    return _split_and_store(rows, F.col("rating").isNotNull(), out, rows.columns)
+    return split_and_store(rows, F.col("rating").isNotNull(), out, rows.columns)
 
 
 def ingest_people(spark: SparkSession, folder: str, out: str) -> Stored:
     """People with both numbers present (a blank or null name is fine)."""
     rows = tables.read_people(spark, folder)
     ok = F.col("age").isNotNull() & F.col("num_friends").isNotNull()
-    return _split_and_store(rows, ok, out, rows.columns)
+    return split_and_store(rows, ok, out, rows.columns)
 
 
 def ingest_readings(spark: SparkSession, folder: str, out: str) -> Stored:
     """The first four fields of each reading; rows without a value are quarantined."""
     rows = tables.read_readings(spark, folder)
-    return _split_and_store(rows, F.col("tenths_c").isNotNull(), out, rows.columns)
+    return split_and_store(rows, F.col("tenths_c").isNotNull(), out, rows.columns)
 
 
 def ingest_purchases(spark: SparkSession, folder: str, out: str) -> Stored:
     """Customer and exact decimal amount; rows without an amount are quarantined whole."""
     rows = tables.read_purchases(spark, folder)
-    return _split_and_store(rows, F.col("amount").isNotNull(), out, ["customer_id", "amount"])
+    return split_and_store(rows, F.col("amount").isNotNull(), out, ["customer_id", "amount"])
 
 
 def ingest_points(spark: SparkSession, folder: str, out: str) -> Stored:
