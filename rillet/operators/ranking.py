@@ -49,8 +49,3 @@ def with_lookup(df: DataFrame, lookup: DataFrame, key: str, broadcast_lookup: bo
     """
     side = F.broadcast(lookup) if broadcast_lookup else lookup
     return df.join(side, key, "left")
-
-
-def restrict_to_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is in ``keys``, a small set of bounded size (a top-k result)."""
-    return df.join(F.broadcast(keys.select(key).distinct()), key, "left_semi")

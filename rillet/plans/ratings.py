@@ -33,7 +33,7 @@ def item_popularity_titled(ratings: DataFrame, catalog_lines: DataFrame) -> Data
     counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
     titles = catalog_titles(catalog_lines)
     return (
-        counts.join(titles, "item_id", "left")
+        ranking.with_lookup(counts, titles, "item_id")
         .select("item_id", "title", "n")
         .orderBy("n", "item_id")
     )
@@ -87,7 +87,7 @@ def item_mean_rating(ratings: DataFrame, catalog_lines: DataFrame) -> DataFrame:
         .groupBy("item_id")
         .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
     )
-    return per_item.join(catalog_titles(catalog_lines), "item_id", "left").select(
+    return ranking.with_lookup(per_item, catalog_titles(catalog_lines), "item_id").select(
         "item_id", "title", "n", "mean_rating"
     )
 
