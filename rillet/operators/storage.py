@@ -53,11 +53,6 @@ def write_step(df: DataFrame, step: str, partition_by: list[str] | None = None)
     return path
 
 
-def read_or_write_step(spark: SparkSession, df: DataFrame, step: str) -> str:
-    """The committed attempt of ``step``, writing ``df`` first if there is none."""
-    return committed_attempt(spark, step) or write_step(df, step)
-
-
 def write_step_text(df: DataFrame, step: str) -> str:
     """Write a one-column string DataFrame as a new text attempt of ``step``."""
     path = f"{step.rstrip('/')}/{ATTEMPT_PREFIX}{uuid.uuid4().hex}"

@@ -85,3 +85,22 @@ def test_points_and_book_lines_keep_positions(spark, tmp_path):
     got = text_files.read_points_text(spark, str(tmp_path / "regression.txt"), str(tmp_path / "n"))
     assert [(r.label, r.x) for r in got.orderBy("line_no").collect()] == [(r.label, r.x) for r in rows]
     assert [r.line_no for r in got.orderBy("line_no").collect()] == list(range(1, len(rows) + 1))
+
+
+def test_name_and_book_lines_from_text(spark, tmp_path):
+    from rillet.plans import text as text_plans
+    from rillet.sources.parsing import vertex_names
+
+    src = data_dir("odd")
+    names = tables.read_name_lines(spark, src).orderBy("line_no").collect()
+    (tmp_path / "names.txt").write_text("".join(r.value + "\n" for r in names))
+    got = text_files.read_name_lines_text(spark, str(tmp_path / "names.txt"), str(tmp_path / "n1"))
+    want = vertex_names(tables.read_name_lines(spark, src))
+    assert same_rows(_rows(vertex_names(got)), _rows(want))[0]
+
+    book = tables.read_book_lines(spark, src).orderBy("line_no").collect()
+    (tmp_path / "book.txt").write_bytes("".join(r.value + "\n" for r in book).encode("utf-8"))
+    lines = text_files.read_book_text(spark, str(tmp_path / "book.txt"), str(tmp_path / "n2"))
+    assert [r.value for r in lines.orderBy("line_no").collect()] == [r.value for r in book]
+    got_counts = _rows(text_plans.word_counts(lines))
+    assert same_rows(got_counts, _rows(text_plans.word_counts(tables.read_book_lines(spark, src))))[0]
