@@ -62,13 +62,14 @@ def approx_similar_items(ratings: DataFrame, anchor: int, k: int = 50, min_stren
     spark = ratings.sparkSession
     anchors = spark.createDataFrame([(int(anchor),)], "item_id long")
     cands = lsh.candidates_for(lsh.signatures(ratings), anchors, bands)
-    rows = similarity.usable(ratings)
+    rows = similarity.collapsed_rows(ratings)
     anchor_rows = rows.join(F.broadcast(anchors), "item_id", "left_semi").select(
-        "user_id", F.col("rating").alias("rating_a"))
+        "user_id", F.col("rating").alias("rating_a"), F.col("copies").alias("copies_a"))
     other = rows.join(cands.select("item_id"), "item_id", "left_semi").select(
-        "user_id", "item_id", F.col("rating").alias("rating_b"))
-    sums = similarity.pair_sums(anchor_rows.join(other.hint("shuffle_merge"), "user_id"),
-                                ["item_id"])
+        "user_id", "item_id", F.col("rating").alias("rating_b"), F.col("copies").alias("copies_b"))
+    pairs = anchor_rows.join(other.hint("shuffle_merge"), "user_id").withColumn(
+        "weight", F.col("copies_a") * F.col("copies_b"))
+    sums = similarity.pair_sums(pairs, ["item_id"])
     scored = similarity.scores_from_sums(sums, ["item_id"])
     good = scored.where((F.col("score") > min_score) & (F.col("strength") > min_strength))
     return ranking.top_k(good, similarity.best_first(), k).select(
