@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators import graph, storage
 from rillet.sources import tables
-from rillet.sources.parsing import catalog_titles, parse_catalog_lines, vertex_names
+from rillet.sources.parsing import catalog_line_used, catalog_titles, vertex_names
 
 
 @dataclass(frozen=True)
@@ -82,8 +82,7 @@ def ingest_catalog(spark: SparkSession, folder: str, out: str) -> Stored:
     """The item-to-title table; unusable catalogue lines are kept aside with their line number."""
     lines = tables.read_catalog_lines(spark, folder)
     path = storage.write_step(catalog_titles(lines), f"{out}/titles")
-    used = parse_catalog_lines(lines).select("line_no")
-    skipped = lines.join(used, "line_no", "left_anti")
+    skipped = lines.where(~catalog_line_used())
     bad_path = storage.write_step(skipped, f"{out}/skipped")
     return Stored(spark.read.parquet(path), spark.read.parquet(bad_path), path)
 

@@ -26,13 +26,10 @@ def parse_catalog_lines(lines: DataFrame, sep: str = "::") -> DataFrame:
     integer id (lines whose id is not an integer are skipped too); the second is the title, kept
     exactly as written.
     """
-    text = drop_one_trailing_cr(decode_utf8(F.col("raw")))
-    pattern = sep.replace("|", "\\|")
-    parts = F.split(text, pattern, -1)
-    has_second_field = F.exists(F.slice(parts, 2, F.size(parts)), lambda f: f != F.lit(""))
+    parts = _catalog_fields(sep)
     return (
         lines.select("line_no", parts.alias("parts"))
-        .where(has_second_field)
+        .where(_has_title(F.col("parts")))
         .select(
             "line_no",
             F.element_at("parts", 1).try_cast("bigint").alias("item_id"),
@@ -42,6 +39,21 @@ def parse_catalog_lines(lines: DataFrame, sep: str = "::") -> DataFrame:
     )
 
 
+def _catalog_fields(sep: str) -> Column:
+    text = drop_one_trailing_cr(decode_utf8(F.col("raw")))
+    return F.split(text, sep.replace("|", "\\|"), -1)
+
+
+def _has_title(parts: Column) -> Column:
+    return F.exists(F.slice(parts, 2, F.size(parts)), lambda f: f != F.lit(""))
+
+
+def catalog_line_used(sep: str = "::") -> Column:
+    """True for a catalogue line that yields a title: two fields and an integer id."""
+    parts = _catalog_fields(sep)
+    return _has_title(parts) & F.element_at(parts, 1).try_cast("bigint").isNotNull()
+
+
 def catalog_titles(lines: DataFrame, sep: str = "::") -> DataFrame:
     """One ``(item_id, title)`` per id: the used line with the highest ``line_no`` wins."""
     return (
