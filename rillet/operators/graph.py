@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rillet.operators import storage
 
 LEVEL_PREFIX = "level="
+LEVEL_SCHEMA = "source long, id long, distance int, hits long"
 
 
 def edges(adjacency: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def breadth_first(spark: SparkSession, edge_df: DataFrame, sources: list[int], m
 
     levels = _committed_levels(spark, store)
     if levels:
-        stored = spark.read.parquet(*levels).agg(
+        stored = spark.read.schema(LEVEL_SCHEMA).parquet(*levels).agg(
             F.count(F.when(F.col("distance") == len(levels) - 1, 1)).alias("rows"),
             F.count(F.when(is_target, 1)).alias("found"),
         ).first()
@@ -102,7 +103,7 @@ def breadth_first(spark: SparkSession, edge_df: DataFrame, sources: list[int], m
                 or (bool(wanted) and found >= len(wanted)))
 
     def result() -> DataFrame:
-        return spark.read.parquet(*levels[: max_depth + 1])
+        return spark.read.schema(LEVEL_SCHEMA).parquet(*levels[: max_depth + 1])
 
     if finished():
         return result()
@@ -118,13 +119,13 @@ def breadth_first(spark: SparkSession, edge_df: DataFrame, sources: list[int], m
     try:
         while True:
             d = len(levels) - 1
-            frontier = spark.read.parquet(levels[-1]).select("source", F.col("id").alias("src"))
+            frontier = spark.read.schema(LEVEL_SCHEMA).parquet(levels[-1]).select("source", F.col("id").alias("src"))
             arrivals = (
                 frontier.join(cached_edges, "src")
                 .groupBy("source", F.col("dst").alias("id"))
                 .agg(F.sum("copies").cast("long").alias("hits"))
             )
-            seen = spark.read.parquet(*levels).select("source", "id")
+            seen = spark.read.schema(LEVEL_SCHEMA).parquet(*levels).select("source", "id")
             new = arrivals.join(seen, ["source", "id"], "left_anti").select(
                 "source", "id", F.lit(d + 1).alias("distance"), "hits"
             )
