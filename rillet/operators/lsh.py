@@ -56,7 +56,10 @@ def band_keys(sigs: DataFrame, bands: int, bits: int = SIGNATURE_BITS) -> DataFr
 
 def candidates_for(sigs: DataFrame, anchors: DataFrame, bands: int = 8,
                    bits: int = SIGNATURE_BITS) -> DataFrame:
-    """``(anchor_id, item_id)`` for every other item sharing at least one band with an anchor."""
+    """``(anchor_id, item_id)`` for every other item sharing at least one band with an anchor.
+
+    ``anchors`` must be a small, bounded set of ids: it is broadcast.
+    """
     keyed = band_keys(sigs, bands, bits)
     anchor_keys = keyed.join(F.broadcast(anchors.select("item_id").distinct()), "item_id",
                              "left_semi").withColumnRenamed("item_id", "anchor_id")
