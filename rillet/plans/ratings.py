@@ -115,9 +115,6 @@ def ratings_per_user_histogram_job(spark: SparkSession, folder: str) -> DataFram
     )
 
 
-def catalog_titles_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The item-to-title table of the catalogue (last used line per id wins)."""
-    return catalog_titles(tables.read_catalog_lines(spark, folder))
 
 
 def best_rated_items(ratings: DataFrame, catalog_lines: DataFrame, min_ratings: int = 100,

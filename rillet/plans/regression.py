@@ -19,8 +19,6 @@ def finite_points(points: DataFrame) -> DataFrame:
     return points.select("line_no", checked("label"), checked("x"))
 
 
-def points_job(spark: SparkSession, folder: str) -> DataFrame:
-    return finite_points(tables.read_points(spark, folder))
 
 
 def train_test_split_job(spark: SparkSession, folder: str) -> DataFrame:
