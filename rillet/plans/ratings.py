@@ -54,7 +54,7 @@ def top_rated_titles(ratings: DataFrame, catalog_lines: DataFrame, k: int = 10)
     counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
     best = ranking.top_k(counts, [F.desc("n"), F.asc("item_id")], k)
     titles = catalog_titles(
-        _catalog_for_ids(catalog_lines, best.select("item_id"))
+        catalog_lines_for_ids(catalog_lines, best.select("item_id"))
     )
     return (
         best.join(F.broadcast(titles), "item_id", "left")
@@ -63,7 +63,7 @@ def top_rated_titles(ratings: DataFrame, catalog_lines: DataFrame, k: int = 10)
     )
 
 
-def _catalog_for_ids(catalog_lines: DataFrame, ids: DataFrame) -> DataFrame:
+def catalog_lines_for_ids(catalog_lines: DataFrame, ids: DataFrame) -> DataFrame:
     """Catalogue lines that can only matter for ``ids`` (a small bounded set).
 
     A used line starts with its decimal id, so lines are kept when their text up to the first
@@ -128,7 +128,7 @@ def best_rated_items(ratings: DataFrame, catalog_lines: DataFrame, min_ratings:
         .where(F.col("n") >= min_ratings)
     )
     best = ranking.top_k(per_item, [F.desc("mean_rating"), F.desc("n"), F.asc("item_id")], k)
-    titles = catalog_titles(_catalog_for_ids(catalog_lines, best.select("item_id")))
+    titles = catalog_titles(catalog_lines_for_ids(catalog_lines, best.select("item_id")))
     return (
         best.join(F.broadcast(titles), "item_id", "left")
         .select(F.col("rank").cast("int").alias("rank"), "item_id", "title", "n", "mean_rating")
