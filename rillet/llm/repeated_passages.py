@@ -41,69 +41,87 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.int64).ravel().cumsum()
 
 
+def _packed(keys: np.ndarray, ids: np.ndarray, places: np.ndarray, hashes: np.ndarray | None = None) -> list[tuple]:
+    """One packed row for each key; the order within a key stays."""
+    order = np.argsort(keys, kind="stable")
+    cuts = np.flatnonzero(np.diff(keys[order], prepend=-1, append=-1)) if len(keys) else [0]
+    return [(int(keys[rows[0]]), pack(ids[rows]), pack(places[rows]), None if hashes is None else hashes[rows].tobytes())
+            for rows in (order[a:b] for a, b in zip(cuts[:-1], cuts[1:]))]
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = {"key": pa.int64(), "ids": pa.binary(), "places": pa.binary(), "hashes": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types.values())], names=list(types))
+
+
+def _firsts(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the first place of each hash, and of the later places; the input is in text order."""
+    order = np.argsort(hashes, kind="stable")
+    first = np.ones(len(order), bool)
+    first[1:] = hashes[order[1:]] != hashes[order[:-1]]
+    origin = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
+    moved = (ids[order] != ids[origin]) | (places[order] != places[origin])
+    return np.sort(order[first]), np.sort(order[moved])
+
+
+def _buckets(values: np.ndarray, n: int) -> np.ndarray:
+    """Buckets 0 to n - 1, by the upper half of 64-bit hashes."""
+    return ((values >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
+
+
 def _blocks(size: int, buckets: int):
     """Arrow batches of (doc_id, version, text) to blocks of window hashes, by bucket."""
-    def blocks_of(docs: list[tuple[int, int, np.ndarray]], salt: np.random.Generator) -> pa.RecordBatch:
+    def blocks_of(docs: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
         docs.sort(key=lambda d: d[:2])
         counts = [len(d[2]) - size + 1 for d in docs]
-        ids = np.repeat([d[0] for d in docs], counts)
+        ids = np.repeat(np.array([d[0] for d in docs], np.int64), counts)
         places = np.concatenate([np.arange(n) + (d[1] << 32) for d, n in zip(docs, counts)])
         hashes = np.concatenate([window_hashes(d[2], size) for d in docs])
-        spread = np.concatenate([window_hashes(d[2], size, BASES[1]) for d in docs]) >> np.uint64(32)
-        order = np.argsort(hashes, kind="stable")
-        first = np.ones(len(order), bool)
-        first[1:] = hashes[order[1:]] != hashes[order[:-1]]
-        origin = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-        same_place = (ids[order] == ids[origin]) & (places[order] == places[origin])
-        again = order[~first & ~same_place]
-        again.sort()
-        kept = np.sort(order[first])
-        bucket = (spread[kept] * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        by_bucket = np.argsort(bucket, kind="stable")
-        kept, bucket = kept[by_bucket], bucket[by_bucket]
-        cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-        rows = [(int(bucket[a]), pack(ids[kept[a:b]]), pack(places[kept[a:b]]), hashes[kept[a:b]].tobytes())
-                for a, b in zip(cuts[:-1], cuts[1:])]
-        if len(again):
-            rows.append((int(salt.integers(buckets)), pack(ids[again]), pack(places[again]), None))
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
-                                          names=["bucket", "ids", "places", "hashes"])
+        bucket = _buckets(np.concatenate([window_hashes(d[2], size, BASES[1]) for d in docs]), buckets)
+        first, later = _firsts(ids, places, hashes)
+        own = np.full(len(later), int(hashes[0] % np.uint64(buckets)))  # any bucket, another for each chunk
+        return _batch(_packed(bucket[first], ids[first], places[first], hashes[first]) + _packed(own, ids[later], places[later]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, held, salt = [], 0, None
+        docs, held = [], 0
         for batch in batches:
             for doc_id, version, text in zip(*(batch.column(c) for c in ("doc_id", "version", "text"))):
                 words = word_hashes(text.as_py())
                 if len(words) >= size:
-                    salt = salt or np.random.default_rng(abs(doc_id.as_py()))
                     docs.append((doc_id.as_py(), version.as_py(), words))
                     held += len(words)
                 if held >= CHUNK:
-                    yield blocks_of(docs, salt)
+                    yield blocks_of(docs)
                     docs, held = [], 0
         if docs:
-            yield blocks_of(docs, salt)
+            yield blocks_of(docs)
+    return run
+
+
+def _later(parts: int):
+    """The places in one bucket whose window also starts earlier, packed by document part."""
+    def run(blocks: pa.Table) -> pa.Table:
+        rows = blocks.select(["ids", "places", "hashes"]).to_pylist()
+        found = [(unpack(r["ids"]), unpack(r["places"])) for r in rows if r["hashes"] is None]
+        if new := [(unpack(r["ids"]), unpack(r["places"]), np.frombuffer(r["hashes"], np.uint64)) for r in rows if r["hashes"] is not None]:
+            ids, places, hashes = (np.concatenate(x) for x in zip(*new))
+            order = np.lexsort((places, ids))
+            ids, places = ids[order], places[order]
+            later = _firsts(ids, places, hashes[order])[1]
+            found.append((ids[later], places[later]))
+        ids, places = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((places, ids))
+        ids, places = ids[order], places[order]
+        return pa.Table.from_batches([_batch(_packed(_buckets(ids.view(np.uint64) * np.uint64(BASES[0]), parts), ids, places))])
     return run
 
 
-def _later(blocks: pa.Table) -> pa.Table:
-    """The places in one bucket whose window also starts earlier, as one row for each document."""
-    known = [(unpack(i), unpack(p)) for i, p, h in zip(*(blocks[c].to_pylist() for c in ("ids", "places", "hashes"))) if h is None]
-    new = [(unpack(i), unpack(p), np.frombuffer(h, np.uint64)) for i, p, h in zip(*(blocks[c].to_pylist() for c in ("ids", "places", "hashes"))) if h is not None]
-    if new:
-        ids, places, hashes = (np.concatenate(x) for x in zip(*new))
-        by_place = np.lexsort((places, ids))
-        order = by_place[np.argsort(hashes[by_place], kind="stable")]
-        ids, places, hashes = ids[order], places[order], hashes[order]
-        first = np.ones(len(ids), bool)
-        first[1:] = hashes[1:] != hashes[:-1]
-        origin = np.maximum.accumulate(np.where(first, np.arange(len(ids)), 0))
-        later = (ids != ids[origin]) | (places != places[origin])
-        known.append((ids[later], places[later]))
-    ids, places = (np.concatenate(x) for x in zip(*known))
+def _by_document(blocks: pa.Table) -> pa.Table:
+    """One row for each document of a part, with all places whose window also starts earlier."""
+    ids, places = (np.concatenate([unpack(x) for x in blocks[c].to_pylist()]) for c in ("ids", "places"))
     order = np.lexsort((places, ids))
     ids, places = ids[order], places[order]
-    cuts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.empty(0, np.int64)
+    cuts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
     lists = pa.ListArray.from_arrays(pa.array(np.r_[cuts, len(ids)].astype(np.int32)), pa.array(places))
     return pa.table({"doc_id": pa.array(ids[cuts]), "places": lists})
 
@@ -117,8 +135,8 @@ def _cut(size: int):
         data = text.encode("utf-8", "replace") if text else b""
         if places is None:
             return text, len(data.split()), 0
-        starts = np.concatenate([np.asarray(p) for p in places])
-        starts = starts[starts >> 32 == version] & 0xFFFFFFFF
+        places = np.asarray(places)
+        starts = places[places >> 32 == version] & 0xFFFFFFFF
         word = ~space[np.frombuffer(data, np.uint8)]
         begins = np.flatnonzero(word & ~np.r_[False, word[:-1]])
         depth = np.zeros(len(begins) + 1, np.int64)
@@ -151,10 +169,10 @@ def without_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
     buckets = max(1, n_chars // (6 * BUCKET))
     version = F.xxhash64("text").bitwiseAND(127)
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    blocks = docs.select(doc_id.alias("doc_id"), version.alias("version"), "text").mapInArrow(
-        _blocks(size, buckets), "bucket long, ids binary, places binary, hashes binary")
-    later = (blocks.groupBy("bucket").applyInArrow(_later, "doc_id long, places array<long>")
-             .groupBy("doc_id").agg(F.collect_list("places").alias("places")))
+    packed = "key long, ids binary, places binary, hashes binary"
+    later = (docs.select(doc_id.alias("doc_id"), version.alias("version"), "text").mapInArrow(_blocks(size, buckets), packed)
+             .groupBy("key").applyInArrow(_later(buckets), packed)
+             .groupBy("key").applyInArrow(_by_document, "doc_id long, places array<long>"))
     rows = docs.select(F.struct("*").alias("row"), doc_id.alias("doc_id"), version.alias("version"))
     cut = _cut(size)(F.col("row.text"), "version", "places")
     kept = [F.col("cut.text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "passages"]
