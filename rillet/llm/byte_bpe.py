@@ -30,7 +30,7 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\
 #: Bytes of text handled at once, words in one query, and pieces that a process remembers.
 SLICE_BYTES = 1 << 21
 WORDS_AT_ONCE = 20_000
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 #: Longer pieces are contracted with a queue: their rows times steps grow with the square of the length.
 LONG_PIECE = 256
 
@@ -193,6 +193,14 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
     return encoded.selectExpr("cast(doc_id as long) doc_id", "ids").mapInArrow(run, "doc_id long, data binary")
 
 
+def _coded(batches: Iterable[pa.RecordBatch], ranks: bytes, pattern: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[bytes]]]:
+    """Runs of rows with the ids of their texts and the bytes decoded from these."""
+    split = regex.compile(pattern)
+    for batch in _slices(batches, "text"):
+        ids = _tokenizer(ranks).encode(_texts(batch), split)
+        yield batch, ids, _tokenizer(ranks).decode(ids)
+
+
 def round_trip(docs: DataFrame, ranks_file: str, pattern: str = PATTERN) -> DataFrame:
     """Encode each text and decode its ids in one pass: ``doc_id``, ``n_tokens`` and SHA-256 digests.
 
@@ -201,16 +209,25 @@ def round_trip(docs: DataFrame, ranks_file: str, pattern: str = PATTERN) -> Data
     ranks = _read(ranks_file)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(pattern)
         digest = lambda data: hashlib.sha256(data).hexdigest()
-        for batch in _slices(batches, "text"):
-            ids = _tokenizer(ranks).encode(_texts(batch), split)
+        for batch, ids, decoded in _coded(batches, ranks, pattern):
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(i) for i in ids], pa.int64()), pa.array([digest(",".join(map(str, i.tolist())).encode()) for i in ids]),
-                pa.array([digest(d) for d in _tokenizer(ranks).decode(ids)])], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                pa.array(list(map(digest, decoded)))], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
+def checked_tokens(docs: DataFrame, ranks_file: str, pattern: str = PATTERN) -> DataFrame:
+    """``doc_id``, the ``ids`` of each text, and ``decodes``: whether they give the text again."""
+    ranks = _read(ranks_file)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, ids, decoded in _coded(batches, ranks, pattern):
+            same = [text.encode() == data for text, data in zip(_texts(batch), decoded)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(ids), pa.array(same, pa.bool_())], names=["doc_id", "ids", "decodes"])
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decodes boolean")
+
+
 def byte_bpe_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of byte-level tokens, and digests of the ids and of the text decoded from them."""
     return round_trip(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))

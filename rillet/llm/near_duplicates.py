@@ -184,6 +184,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
                     F.coalesce("n_copies", F.lit(1)).alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
+def without_near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """``docs`` with one row for each class of near-duplicates, its first document; all columns stay."""
+    first = near_duplicates(docs, threshold, recall).where("is_first").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text_hash")
+    rows = docs.select(F.struct("*").alias("row"), *_key())
+    return rows.join(first, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
+
+
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its class of near-duplicates, and how many copies and links its text has."""
     return near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links", "n_copies")

@@ -96,6 +96,11 @@ def fails(policy: str) -> Column:
     return F.col("ledger.failures").bitwiseAND(F.lit(mask(POLICIES[policy]))) != 0
 
 
+def passing(docs: DataFrame, policy: str) -> DataFrame:
+    """The rows of ``docs`` that fail no rule of the policy; all columns stay."""
+    return quality_ledger(docs.select("text", F.struct("*").alias("doc"))).where(~fails(policy)).select("doc.*")
+
+
 def ablations(ledger: DataFrame, policy: str) -> DataFrame:
     """For each rule of a policy: documents that fail it, and those that only it rejects.
 

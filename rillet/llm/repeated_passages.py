@@ -180,6 +180,17 @@ def without_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
             .select(*kept, F.struct("cut.n_words", "cut.n_removed").alias("passages")))
 
 
+def cut_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
+    """``docs`` without the passages that an earlier one has, and without texts of which nothing is left.
+
+    A column ``n_chars`` follows the new text; all other columns stay.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").alias("doc"))
+    left = without_repeated_passages(rows, size).where("passages.n_removed = 0 or passages.n_removed < passages.n_words")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*[new.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
+
+
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, how many repeat an earlier passage of 20 words, and a digest of the rest."""
     docs = without_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
