@@ -91,13 +91,15 @@ def scored(pages: DataFrame, ratios: DataFrame) -> DataFrame:
 def threshold(labelled: DataFrame) -> float:
     """The score that best separates accepted from rejected addresses, each side weighing the same.
 
-    Scores are counted on a fixed grid. Without both kinds of address it is 0.
+    Scores are counted on a fixed grid, and the threshold lies halfway between two that occur. Without both kinds of address it is 0.
     """
     step = F.round(F.greatest(F.least(F.col("score"), F.lit(MAX_SCORE)), F.lit(-MAX_SCORE)) * GRID)
     counts = labelled.groupBy(step.alias("step")).agg(*[F.count(F.when(F.col("verdict") == v, 1)).alias(v) for v in ("allow", "block")])
-    share = lambda v: F.sum(v).over(Window.orderBy("step")) / F.sum(v).over(Window.partitionBy())  # at most 2 * GRID * MAX_SCORE rows
-    best = counts.select("step", (F.try_subtract(share("block"), share("allow"))).alias("gain")).where("gain is not null").orderBy(F.desc("gain"), "step").first()
-    return (best.step + 0.5) / GRID if best else 0.0
+    share = lambda v: F.try_divide(F.sum(v).over(Window.orderBy("step")), F.sum(v).over(Window.partitionBy()))  # at most 2 * GRID * MAX_SCORE rows
+    after = F.coalesce(F.lead("step").over(Window.orderBy("step")), F.col("step") + 1)
+    gains = counts.where("step is not null").select(((F.col("step") + after) / 2).alias("middle"), (share("block") - share("allow")).alias("gain"))
+    best = gains.orderBy(F.desc("gain"), "middle").first() if labelled.select("verdict").distinct().count() == 2 else None
+    return best.middle / GRID if best else 0.0
 
 
 def judged(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
