@@ -37,21 +37,23 @@ def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_TERMS else table
 
 
-def _id(column: str = "doc_id") -> Column:
-    return F.coalesce(F.col(column).cast("long"), F.lit(NO_ID))
+def _key() -> list[Column]:
+    """What tells rows apart: the id and, where an id repeats, the text."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
 def phrases(benchmark: DataFrame, size: int) -> DataFrame:
-    """The benchmark's items as words: ``item``, ``id``, ``words`` and the length ``span`` of their windows."""
+    """The benchmark's items: their ``id``, ``words`` and the length ``span`` of their windows, also as one ``item``."""
     words = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("id"), terms(F.col("text")).alias("words"))
     return (words.where(F.size("words") > 0).distinct()
-            .select(F.xxhash64("id", "words").alias("item"), "id", "words", F.least(F.size("words"), F.lit(size)).alias("span")))
+            .withColumn("span", F.least(F.size("words"), F.lit(size))).withColumn("item", F.struct("id", "words", "span")))
 
 
 def rarest_terms(docs: DataFrame, items: DataFrame, lists: int = LISTS) -> DataFrame:
     """For every window of every item, its rarest terms in ``docs``: ``item``, ``offset``, ``term``.
 
-    A window with a term that no document has is left out, as it occurs nowhere.
+    ``rarest`` marks the rarest term of a window. A window with a term that no document has is left
+    out, as it occurs nowhere.
     """
     vocabulary = _small(items.select(F.explode("words").alias("term")).distinct())
     counts = (docs.select(F.explode(terms(F.col("text"))).alias("term")).join(vocabulary, "term")
@@ -61,71 +63,91 @@ def rarest_terms(docs: DataFrame, items: DataFrame, lists: int = LISTS) -> DataF
     ranked = (windows.join(counts, "term").groupBy("item", "start", "span")
               .agg(F.sort_array(F.collect_list(F.struct("n", (F.col("start") + F.col("k")).alias("offset"), "term"))).alias("terms"))
               .where(F.size("terms") == F.col("span")))
-    return ranked.select("item", F.explode(F.slice("terms", 1, lists)).alias("t")).select("item", "t.offset", "t.term").distinct()
+    return (ranked.select("item", F.posexplode(F.slice("terms", 1, lists)).alias("rank", "t"))
+            .groupBy("item", "t.offset", "t.term").agg((F.min("rank") == 0).alias("rarest")))
 
 
-def postings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Where the wanted terms stand: ``term``, ``doc_id``, ``position``."""
-    return (docs.select(_id().alias("doc_id"), F.posexplode(terms(F.col("text"))).alias("position", "term"))
-            .join(_small(wanted.select("term").distinct()), "term"))
+def postings(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """Where the wanted terms stand: ``term``, the document, ``position``.
+
+    A posting of a term that is some window's rarest also keeps the words around it, which any window
+    through it lies in: ``context``, which starts at word ``begin``.
+    """
+    begin = F.greatest(F.col("position") - size + 1, F.lit(0))
+    kept = _small(wanted.groupBy("term").agg(F.max("rarest").alias("rarest")))
+    return (docs.select(*_key(), terms(F.col("text")).alias("words")).select("doc_id", "text_hash", "words", F.posexplode("words").alias("position", "term"))
+            .join(kept, "term").select("term", "doc_id", "text_hash", "position", begin.alias("begin"),
+                                       F.when(F.col("rarest"), F.slice("words", begin + 1, F.col("position") - begin + size)).alias("context")))
 
 
-def aligned(index: DataFrame, items: DataFrame, wanted: DataFrame, lists: int = LISTS) -> DataFrame:
-    """Places where enough rare terms of an item stand at their distances: ``doc_id``, ``item``, ``shift``."""
-    return (index.join(wanted, "term").groupBy("doc_id", "item", (F.col("position") - F.col("offset")).alias("shift"))
-            .agg(F.count("*").alias("n")).join(items.select("item", "id", "words", "span"), "item")
-            .where(F.col("n") >= F.least(F.lit(lists), F.col("span"))))
+def aligned(index: DataFrame, wanted: DataFrame, lists: int = LISTS) -> DataFrame:
+    """Places where an item's rare terms stand at their distances: the document, ``item``, ``shift``.
+
+    ``shift`` is the document's word at which the item would start. A place needs ``lists`` terms, or
+    one for an item of a single word; ``contexts`` has the words around the rarest ones.
+    """
+    context = F.when(F.col("context").isNotNull(), F.struct("position", "begin", "context"))
+    return (index.join(wanted, "term").groupBy("doc_id", "text_hash", "item", (F.col("position") - F.col("offset")).alias("shift"))
+            .agg(F.count("*").alias("n"), F.collect_list(context).alias("contexts")).where(F.col("n") >= F.least(F.lit(lists), F.col("item.span"))))
 
 
 def near(index: DataFrame, wanted: DataFrame, within: int, terms_found: int = 3) -> DataFrame:
     """Items of which ``terms_found`` different rare terms stand within ``within`` words, in any order.
 
-    Returns ``doc_id`` and ``item``. Stretches of twice the length overlap by half, so that any
+    Returns the document and ``id``. Stretches of twice the length overlap by half, so that any
     ``within`` words lie in one of them; the terms of a stretch are then compared by position.
     """
     stretch = F.floor(F.col("position") / within)
-    places = (index.join(wanted.select("item", "term").distinct(), "term")
-              .select("doc_id", "item", "term", "position", F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
-              .groupBy("doc_id", "item", "stretch").agg(F.collect_set(F.struct("position", "term")).alias("places")))
+    places = (index.join(wanted.select("item.id", "term").distinct(), "term")
+              .select("doc_id", "text_hash", "id", "term", "position", F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
+              .groupBy("doc_id", "text_hash", "id", "stretch").agg(F.collect_set(F.struct("position", "term")).alias("places")))
     close = lambda p: F.size(F.array_distinct(F.transform(
         F.filter("places", lambda q: q.position.between(p.position, p.position + within - 1)), lambda q: q.term))) >= terms_found
-    return places.where(F.exists("places", close)).select("doc_id", "item").distinct()
+    return places.where(F.exists("places", close)).select("doc_id", "text_hash", "id").distinct()
+
+
+def exact(places: DataFrame) -> DataFrame:
+    """Windows of the item that stand word for word in the contexts: the document, ``id``, ``hit`` (its words)."""
+    item, shift = F.col("item"), F.col("shift")
+    starts = lambda c: F.sequence(F.greatest(c.position - shift - item.span + 1, F.lit(0)), F.least(c.position - shift, F.size(item.words) - item.span))
+    same = lambda c: lambda k: ((shift + k >= c.begin) & (F.slice(item.words, k + 1, item.span) == F.slice(
+        c.context, F.greatest(shift + k - c.begin + 1, F.lit(1)), item.span)))
+    found = F.flatten(F.transform("contexts", lambda c: F.filter(starts(c), same(c))))
+    hit = F.array_distinct(F.flatten(F.transform(found, lambda k: F.sequence(shift + k, shift + k + item.span - 1))))
+    return places.select("doc_id", "text_hash", "item.id", hit.alias("hit")).where(F.size("hit") > 0)
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 13) -> DataFrame:
-    """``docs`` with a column ``overlap`` on the benchmark passages that each text contains.
+    """The benchmark passages that each text contains, one row for each row of ``docs``.
 
-    ``overlap`` has ``n_words``, ``n_hit`` (words inside an occurrence of ``size`` consecutive words
-    of an item, or of a whole shorter item), ``items`` (sorted ids of those items) and
-    ``contaminated`` (at least one word in 20 is hit). All columns of ``docs`` stay; one named
-    ``overlap`` is replaced. Null texts have no words, and null items match nothing. The rarest terms
-    and the postings are stored in the session's checkpoint folder, so no step repeats an earlier one.
+    A passage is ``size`` consecutive words of an item, or a whole shorter item. Returns ``doc_id``,
+    ``text_hash``, ``n_words``, ``n_hit`` (words inside a passage), ``items`` (sorted ids of the items
+    found) and ``contaminated`` (at least one word in 20 is hit). Null texts have no words, and null
+    items match nothing. The texts themselves are never shuffled. The rarest terms and the postings
+    are stored in the session's checkpoint folder, so no step repeats an earlier one.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "postings")
     stored = lambda table, name: (table.write.parquet(f"{folder}/{name}"), spark.read.parquet(f"{folder}/{name}"))[1]
-    items = phrases(benchmark, size)
-    wanted = stored(rarest_terms(docs, items), "terms")
-    index = stored(postings(docs, wanted), "index")
-    found = stored(aligned(index, items, wanted).groupBy("doc_id").agg(F.collect_list(F.struct("id", "words", "span", "shift")).alias("found")), "found")
-
-    same = lambda p: lambda k: ((p["shift"] + k >= 0) & (F.slice(p.words, k + 1, p.span) == F.slice(
-        F.col("doc_words"), F.greatest(p["shift"] + k + 1, F.lit(1)), p.span)))
-    starts = lambda p: F.filter(F.sequence(F.lit(0), F.size(p.words) - p.span), same(p))
-    matches = F.filter(F.transform("found", lambda p: F.struct(p.id.alias("id"), F.flatten(F.transform(
-        starts(p), lambda k: F.sequence(p["shift"] + k, p["shift"] + k + p.span - 1))).alias("hit"))), lambda m: F.size(m.hit) > 0)
-    n_hit = F.size(F.array_distinct(F.flatten(F.transform("matches", lambda m: m.hit))))
-    rows = (docs.select(F.struct("*").alias("row"), _id().alias("doc_id")).join(found, "doc_id", "left")
-            .select("row", "found", terms(F.col("row.text")).alias("doc_words"))
-            .select("row", F.size("doc_words").alias("n"), F.when(F.col("found").isNotNull(), matches).alias("matches"))
-            .select("row", "n", F.coalesce(F.when(F.col("matches").isNotNull(), n_hit), F.lit(0)).alias("hit"),
-                    F.coalesce(F.array_sort(F.array_distinct(F.transform("matches", lambda m: m.id))), F.array().cast("array<string>")).alias("items")))
-    return rows.select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c != "overlap"], F.struct(
-        F.col("n").cast("long").alias("n_words"), F.col("hit").cast("long").alias("n_hit"), "items",
-        ((F.col("hit") > 0) & (20 * F.col("hit") >= F.col("n"))).alias("contaminated")).alias("overlap"))
+    wanted = stored(rarest_terms(docs, phrases(benchmark, size)), "terms")
+    index = stored(postings(docs, wanted, size), "index")
+    found = (exact(aligned(index, wanted)).groupBy("doc_id", "text_hash")
+             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("hit")))).alias("n_hit"), F.array_sort(F.collect_set("id")).alias("items")))
+    n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
+    return (docs.select(*_key(), F.size(terms(F.col("text"))).cast("long").alias("n_words")).join(found, ["doc_id", "text_hash"], "left")
+            .select(F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "text_hash", "n_words", n_hit.alias("n_hit"),
+                    F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+                    ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated")))
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 13) -> DataFrame:
+    """``docs`` without the texts that ``benchmark_overlap`` calls contaminated; all columns stay."""
+    bad = benchmark_overlap(docs, benchmark, size).where("contaminated").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text_hash").distinct()
+    row = docs.select(F.struct("*").alias("row"), *_key())
+    return row.join(bad, ["doc_id", "text_hash"], "left_anti").select("row.*")
 
 
 def benchmark_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the words and benchmark items that it shares in passages of 13 words."""
     docs = benchmark_overlap(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"))
-    return docs.select("doc_id", "overlap.n_words", "overlap.n_hit", F.size("overlap.items").cast("long").alias("n_items"),
-                       F.sha2(F.array_join("overlap.items", ","), 256).alias("items_sha256"), "overlap.contaminated")
+    return docs.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
