@@ -97,8 +97,13 @@ def fails(policy: str) -> Column:
 
 
 def passing(docs: DataFrame, policy: str) -> DataFrame:
-    """The rows of ``docs`` that fail no rule of the policy; all columns stay."""
-    return quality_ledger(docs.select("text", F.struct("*").alias("doc"))).where(~fails(policy)).select("doc.*")
+    """The rows of ``docs`` that fail no rule of the policy; all columns stay.
+
+    The row number keeps the filter above the measurements. Below them, it would repeat each
+    measurement for each rule.
+    """
+    ledger = quality_ledger(docs.select("text", F.struct("*").alias("doc"))).withColumn("number", F.monotonically_increasing_id())
+    return ledger.where(~fails(policy) & (F.col("number") >= 0)).select("doc.*")
 
 
 def ablations(ledger: DataFrame, policy: str) -> DataFrame:
