@@ -225,6 +225,7 @@ def checked_tokens(docs: DataFrame, ranks_file: str, pattern: str = PATTERN) ->
         for batch, ids, decoded in _coded(batches, ranks, pattern):
             same = [text.encode() == data for text, data in zip(_texts(batch), decoded)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(ids), pa.array(same, pa.bool_())], names=["doc_id", "ids", "decodes"])
+        _tokenizer.cache_clear()  # a pipeline's other stages run in the same processes and need the memory
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decodes boolean")
 
 
