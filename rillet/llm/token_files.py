@@ -9,9 +9,11 @@ lists it, so a lost executor or a repeated task leaves no half-written or double
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,12 @@ from rillet.llm.words import read_table
 from rillet.session import run_folder
 
 #: Tokens after which a task closes a file, and words that are encoded at once.
-FILE_TOKENS = 1 << 22
+FILE_TOKENS = 1 << 21
 WORDS_AT_ONCE = 1 << 20
+#: Words that a process remembers.
+REMEMBERED = 1_000_000
+#: A run of Latin letters, perhaps with a run of punctuation behind it.
+PLAIN = re.compile(r"[a-zA-ZÀ-ÖØ-öø-ÿ]+[.,!?#$%&*]*")
 #: Stored in place of a missing document id.
 NO_ID = -(1 << 63)
 
@@ -39,10 +45,11 @@ def _store(folder: str) -> tuple[FileSystem, str]:
 
 
 class WordEncoder:
-    """Encodes texts word by word, each different word once.
+    """Encodes texts word by word, each different word once as long as it is remembered.
 
     The tokenizer must drop white space and never join characters across it; its result for a text
-    is then the sequence of its results for the words between white space.
+    is then the sequence of its results for the words between white space. Plain words are encoded
+    together, separated by spaces: each run of letters or punctuation ends in a token that says so.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -51,23 +58,47 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        self.last = np.zeros(1 << self.bits, bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        plain, other = [], []
+        for word in words:
+            (plain if PLAIN.fullmatch(word) else other).append(word)
+        if plain:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.uint32)
+            runs = np.array([1 if word.isalpha() else 2 for word in plain])
+            ends = np.r_[0, np.flatnonzero(self.last[ids])[runs.cumsum() - 1] + 1]
+            self.known.update((word, ids[a:b].tobytes()) for word, a, b in zip(plain, ends[:-1], ends[1:]))
+        for word, encoding in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.known[word] = np.array(encoding.ids, np.uint32).tobytes()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the number of ids of each text."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
-        pieces = [e.ids for e in self.tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-        pieces.append([end_id])
+        distinct = coded.dictionary.to_pylist()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self._learn([word for word in distinct if word not in self.known])
+        pieces = [*map(self.known.__getitem__, distinct), np.array([end_id], np.uint32).tobytes()]
         ends = np.asarray(words.offsets)[1:] - words.offsets[0].as_py()
         codes = np.insert(np.asarray(coded.indices), ends, len(pieces) - 1)
-        sizes = np.array([len(p) for p in pieces])
-        flat = np.array([i for p in pieces for i in p], np.uint32)
+        sizes = np.fromiter(map(len, pieces), np.int32, len(pieces)) // 4
         size = sizes[codes]
-        after = size.cumsum()
-        ids = flat[np.repeat((sizes.cumsum() - sizes)[codes] - (after - size), size) + np.arange(after[-1])]
+        after = size.cumsum(dtype=np.int32)
+        from_piece = (sizes.cumsum(dtype=np.int32) - sizes)[codes] - (after - size)
+        ids = np.frombuffer(b"".join(pieces), np.uint32)[np.repeat(from_piece, size) + np.arange(after[-1], dtype=np.int32)]
         return ids, np.diff(after[ends + np.arange(len(ends))], prepend=0)
 
 
+@cache
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """One for each process, which later tasks use again."""
+    return WordEncoder(tokenizer_file)
+
+
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of rows with about ``WORDS_AT_ONCE`` words, by the size of their texts."""
     for batch in batches:
@@ -78,7 +109,7 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _writer(folder: str, tokenizer_file: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (store, path), encoder, part = _store(folder), None, TaskContext.get().partitionId()
+        (store, path), encoder, part = _store(folder), _encoder(tokenizer_file), TaskContext.get().partitionId()
         ids, docs, lengths, held, number = [], [], [], 0, 0
 
         def closed() -> pa.RecordBatch:
@@ -90,7 +121,6 @@ def _writer(folder: str, tokenizer_file: str, end_id: int):
             return pa.RecordBatch.from_pydict({"part": [part], "number": [number], "file": [name], "n_docs": [len(matrix.doc_ids)], "n_tokens": [len(matrix)]})
 
         for batch in _slices(batches):
-            encoder = encoder or WordEncoder(tokenizer_file)
             new, sizes = encoder.encode(batch.column("text"), end_id)
             ids.append(new), lengths.append(sizes), docs.append(np.asarray(batch.column("doc_id")))
             held += len(new)
