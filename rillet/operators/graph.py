@@ -60,8 +60,16 @@ def _committed_levels(spark: SparkSession, store: str) -> list[str]:
         paths.append(path)
 
 
-def _pair_key(source, target) -> F.Column:
-    return F.concat_ws(":", source.cast("string"), target.cast("string"))
+def _bind_store(spark: SparkSession, store: str, sources: list[int], edge_df: DataFrame) -> None:
+    """Note in ``store`` which search it belongs to; a store of another search raises an error."""
+    graph = edge_df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+    mine = f"sources {sources}, edges {graph[0]}, digest {graph[1]}"
+    step = f"{store.rstrip('/')}/search"
+    known = storage.committed_attempt(spark, step)
+    if known is None:
+        storage.write_step(spark.createDataFrame([(mine,)], "search string"), step)
+    elif (other := spark.read.parquet(known).first()[0]) != mine:
+        raise ValueError(f"{store} holds another search ({other}), not this one ({mine})")
 
 
 def breadth_first(spark: SparkSession, edge_df: DataFrame, sources: list[int], max_depth: int,
@@ -70,43 +78,17 @@ def breadth_first(spark: SparkSession, edge_df: DataFrame, sources: list[int], m
 
     Returns ``(source, id, distance, hits)``: ``hits`` counts the edges from vertices at
     ``distance - 1`` into the vertex (0 for the source itself). The search stops at an empty
-    frontier, after ``max_depth`` levels, or, when ``targets`` (``(source, target)`` pairs) are
-    given, once every target is reached. Levels already committed in ``store`` are reused.
+    frontier or after ``max_depth`` levels. With ``targets`` (``(source, target)`` pairs), a source
+    goes no further once all its targets are reached. Levels already committed in ``store`` are
+    reused; a store that belongs to other sources or another graph raises an error.
 
-    The size of each new level and the number of targets it reaches are observed while the level
-    is written, so deciding whether to go on costs no extra pass over the data.
+    The size of each new level is observed while it is written, so deciding whether to go on costs
+    no extra pass over the data.
     """
     if max_depth < 0:
         raise ValueError("max_depth must be non-negative")
     source_ids = sorted(set(int(s) for s in sources))
-    wanted = sorted(set(f"{int(s)}:{int(t)}" for s, t in targets)) if targets else []
-    is_target = _pair_key(F.col("source"), F.col("id")).isin(wanted) if wanted else F.lit(False)
-
-    levels = _committed_levels(spark, store)
-    if levels:
-        stored = spark.read.schema(LEVEL_SCHEMA).parquet(*levels).agg(
-            F.count(F.when(F.col("distance") == len(levels) - 1, 1)).alias("rows"),
-            F.count(F.when(is_target, 1)).alias("found"),
-        ).first()
-        last_rows, found = stored["rows"], stored["found"]
-    else:
-        seed = spark.createDataFrame(
-            [(s, s, 0, 0) for s in source_ids],
-            "source long, id long, distance int, hits long",
-        )
-        levels = [storage.write_step(seed, _level_path(store, 0))]
-        last_rows = len(source_ids)
-        found = sum(1 for s in source_ids if f"{s}:{s}" in wanted)
-
-    def finished() -> bool:
-        return (len(levels) - 1 >= max_depth or last_rows == 0
-                or (bool(wanted) and found >= len(wanted)))
-
-    def result() -> DataFrame:
-        return spark.read.schema(LEVEL_SCHEMA).parquet(*levels[: max_depth + 1])
-
-    if finished():
-        return result()
+    wanted = spark.createDataFrame(sorted(set((int(s), int(t)) for s, t in targets)), "source long, id long") if targets else None
 
     # Repeated edges collapse to one row with a copy count (a map-side combined aggregation), and
     # the result is cached in its own partitioning: hashing by source would pin a hub vertex's
@@ -117,26 +99,85 @@ def breadth_first(spark: SparkSession, edge_df: DataFrame, sources: list[int], m
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        while True:
-            d = len(levels) - 1
+        _bind_store(spark, store, source_ids, cached_edges)
+        levels = _committed_levels(spark, store)
+        if not levels:
+            seed = spark.createDataFrame([(s, s, 0, 0) for s in source_ids], LEVEL_SCHEMA)
+            levels = [storage.write_step(seed, _level_path(store, 0))]
+        rows = spark.read.schema(LEVEL_SCHEMA).parquet(levels[-1]).count()
+        while rows and len(levels) <= max_depth:
+            d = len(levels)
+            seen = spark.read.schema(LEVEL_SCHEMA).parquet(*levels).select("source", "id")
             frontier = spark.read.schema(LEVEL_SCHEMA).parquet(levels[-1]).select("source", F.col("id").alias("src"))
+            if wanted is not None:
+                open_sources = wanted.join(seen, ["source", "id"], "left_anti").select("source").distinct()
+                frontier = frontier.join(open_sources, "source", "left_semi")
             arrivals = (
                 frontier.join(cached_edges, "src")
                 .groupBy("source", F.col("dst").alias("id"))
                 .agg(F.sum("copies").cast("long").alias("hits"))
             )
-            seen = spark.read.schema(LEVEL_SCHEMA).parquet(*levels).select("source", "id")
             new = arrivals.join(seen, ["source", "id"], "left_anti").select(
-                "source", "id", F.lit(d + 1).alias("distance"), "hits"
+                "source", "id", F.lit(d).alias("distance"), "hits"
             )
-            watch = Observation(f"bfs-level-{d + 1}-{uuid.uuid4().hex}")
-            new = new.observe(watch, F.count(F.lit(1)).alias("rows"),
-                              F.count(F.when(is_target, 1)).alias("found"))
-            levels.append(storage.write_step(new, _level_path(store, d + 1)))
-            metrics = watch.get
-            last_rows = metrics["rows"]
-            found += metrics["found"]
-            if finished():
-                return result()
+            watch = Observation(f"bfs-level-{d}-{uuid.uuid4().hex}")
+            levels.append(storage.write_step(new.observe(watch, F.count(F.lit(1)).alias("rows")), _level_path(store, d)))
+            rows = watch.get["rows"]
+        return spark.read.schema(LEVEL_SCHEMA).parquet(*levels[: max_depth + 1])
     finally:
         cached_edges.unpersist()
+
+
+def shortest_path(edge_df: DataFrame, levels: DataFrame, source: int, target: int, store: str) -> DataFrame:
+    """``step`` and ``id`` of the vertices on the path from ``source`` to ``target`` with the fewest hops.
+
+    ``levels`` is a search from ``source``. Of several paths, the one with the lowest id where they
+    first differ wins. First the vertices that lie on any such path are marked from the target back;
+    then the lowest marked neighbor is taken at each step. Marked vertices are written to ``store``, and
+    only the path itself reaches the driver.
+    """
+    spark = edge_df.sparkSession
+    end = levels.where(F.col("id") == target).select("distance").first()
+    if end is None:
+        return spark.createDataFrame([], "step int, id long")
+    marked = [spark.createDataFrame([(target,)], "id long")]
+    for d in range(end.distance - 1, 0, -1):
+        before = edge_df.join(marked[0].withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id")).distinct()
+        on_path = before.join(levels.where(F.col("distance") == d), "id", "left_semi")
+        marked.insert(0, spark.read.parquet(storage.write_step(on_path, f"{store}/marked={d}")))
+    path = [source]
+    for on_path in marked[:end.distance]:
+        step = edge_df.where(F.col("src") == path[-1]).join(on_path.withColumnRenamed("id", "dst"), "dst").agg(F.min("dst"))
+        path.append(step.first()[0])
+    return spark.createDataFrame(list(enumerate(path)), "step int, id long")
+
+
+def influence(edge_df: DataFrame, store: str, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+    """``id`` and ``influence``: the share of time a reader spends at a vertex who follows edges at
+    random and, with probability ``1 - damping`` or where no edge leads on, starts anywhere.
+
+    Repeated edges count each time. Every round is stored, so a lost executor repeats one round. The
+    last one changes no vertex by more than ``tolerance`` of its influence.
+    """
+    spark = edge_df.sparkSession
+    links = edge_df.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = links.groupBy(F.col("src").alias("id")).agg(F.sum("copies").alias("out"))
+        vertices = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct().join(out, "id", "left")
+        n = vertices.count()
+        ranks = spark.read.parquet(storage.write_step(vertices.withColumn("influence", F.lit(1.0 / max(n, 1))), f"{store}/round=0"))
+        number, change = 0, 1.0
+        while n and change > tolerance:
+            number += 1
+            lost = ranks.agg(F.coalesce(F.sum(F.when(F.col("out").isNull(), F.col("influence"))), F.lit(0.0))).first()[0]
+            given = (links.join(ranks.select(F.col("id").alias("src"), (F.col("influence") / F.col("out")).alias("each")), "src")
+                     .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("each") * F.col("copies")).alias("given")))
+            new = F.lit((1 - damping + damping * lost) / n) + damping * F.coalesce(F.col("given"), F.lit(0.0))
+            watch = Observation(f"influence-{number}-{uuid.uuid4().hex}")
+            step = (ranks.join(given, "id", "left").select("id", "out", new.alias("influence"), F.abs(1 - F.col("influence") / new).alias("moved"))
+                    .observe(watch, F.max("moved").alias("change")).drop("moved"))
+            ranks = spark.read.parquet(storage.write_step(step, f"{store}/round={number}"))
+            change = watch.get["change"]
+        return ranks.select("id", "influence")
+    finally:
+        links.unpersist()

@@ -76,7 +76,7 @@ def fit_elastic_net(points: DataFrame, label: str = "label", feature: str = "x",
 
 
 def fit_elastic_net_ml(points: DataFrame, label: str = "label", features: list[str] | None = None,
-                       reg: float = 0.3, elastic_net: float = 0.8, max_iter: int = 100):
+                       reg: float = 0.3, elastic_net: float = 0.8, max_iter: int = 100, tol: float = 1e-6):
     """Spark ML's elastic-net ``LinearRegression`` over any number of feature columns."""
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
@@ -84,7 +84,7 @@ def fit_elastic_net_ml(points: DataFrame, label: str = "label", features: list[s
     cols = features or ["x"]
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(points)
     lr = LinearRegression(featuresCol="features", labelCol=label, regParam=reg,
-                          elasticNetParam=elastic_net, maxIter=max_iter, tol=1e-6)
+                          elasticNetParam=elastic_net, maxIter=max_iter, tol=tol)
     return lr.fit(assembled)
 
 

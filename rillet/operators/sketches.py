@@ -11,16 +11,12 @@
   cells. It never undercounts, and with ``width = 2^14`` overcounts by more than ``0.001 * N``
   with probability below ``(1000/16384)^depth`` per key. The sketch is built by one aggregation
   whose output is bounded by ``depth * width`` rows, so it is safe to broadcast.
-* Heavy hitters use Misra-Gries summaries: each partition keeps at most ``capacity`` counters,
-  decrementing all of them by the ``(capacity+1)``-th largest when it overflows. Summaries merge
-  by addition; every estimate undercounts by at most ``total / (capacity + 1)``.
+* The most frequent values come from Spark's frequent-items sketch (``approx_top_k``), which tracks a
+  fixed number of values and merges across partitions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,39 +70,7 @@ def count_min_estimates(keys: DataFrame, sketch: DataFrame, key: str, depth: int
     )
 
 
-def _misra_gries(capacity: int):
-    def prune(counts: pd.Series) -> pd.Series:
-        if len(counts) <= capacity:
-            return counts
-        cut = counts.nlargest(capacity + 1).iloc[-1]
-        kept = counts[counts > cut] - cut
-        return kept
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch["word"].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 2 * capacity:
-                counts = prune(counts)
-        counts = prune(counts)
-        yield pd.DataFrame({"word": counts.index.astype(str), "n": counts.values.astype("int64")})
-
-    return summarise
-
-
-def heavy_hitters(words: DataFrame, capacity: int = 4000) -> DataFrame:
-    """Misra-Gries estimates ``(word, n)`` from a one-column DataFrame of ``word`` occurrences.
-
-    Each partition summarises its words with at most ``capacity`` counters (vectorised through
-    Arrow batches); the summaries are then added up by a distributed aggregation.
-    """
-    partial = words.select("word").mapInPandas(_misra_gries(capacity), "word string, n long")
-    return partial.groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def top_heavy_hitters(words: DataFrame, k: int, capacity: int = 4000) -> DataFrame:
-    """The ``k`` words with the largest estimates (ties by word)."""
-    est = heavy_hitters(words, capacity)
-    best = est.orderBy(F.desc("n"), F.asc("word")).limit(k)
-    return best.select("word", "n")
-
+def top_values(df: DataFrame, col: str, k: int, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent values with estimated counts, from a summary of ``tracked`` values."""
+    top = df.agg(F.expr(f"approx_top_k({col}, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias(col), F.col("t.count").alias("n"))

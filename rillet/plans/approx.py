@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.text import words
-from rillet.operators import lsh, ranking, similarity, sketches, stats
+from rillet.operators import ranking, similarity, sketches, stats
 from rillet.sources import tables
 
 DEFAULT_ANCHOR = 11
+#: Raters of the anchor that judge which items are scored, and how far their estimates may be low.
+RATERS = 20_000
+SLACK = 0.8
 
 
 def approx_distinct_users_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,36 +49,39 @@ def approx_item_popularity_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_words_job(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent words with Misra-Gries counts (error below 0.05% of all words)."""
+    """The ``k`` most frequent words with counts from a bounded summary."""
     lines = tables.read_book_lines(spark, folder)
     occurrences = lines.select(F.explode(words(F.col("value"))).alias("word"))
-    return sketches.top_heavy_hitters(occurrences, k)
+    return sketches.top_values(occurrences, "word", k)
 
 
-def approx_similar_items(ratings: DataFrame, anchor: int, k: int = 50, min_strength: int = 10,
-                         min_score: float = 0.0, bands: int = 16) -> DataFrame:
-    """Near neighbours of ``anchor``: SimHash band matches, then exact co-rating scores.
+def likely_neighbours(ratings: DataFrame, anchor: int, min_score: float, min_strength: int,
+                      raters: int = RATERS) -> DataFrame:
+    """Items that probably are neighbours of ``anchor``, judged by a sample of the anchor's raters.
 
-    Only items that share a signature band with the anchor are scored, with the same cosine and
-    support as ``similar_items``; the best ``k`` above the thresholds are ranked.
+    About ``raters`` users are chosen by hash, so their number is bounded and they can be broadcast.
+    With fewer raters all take part. The thresholds are lowered by what a sample may be off.
     """
-    spark = ratings.sparkSession
-    anchors = spark.createDataFrame([(int(anchor),)], "item_id long")
-    cands = lsh.candidates_for(lsh.signatures(ratings), anchors, bands)
-    rows = similarity.collapsed_rows(ratings)
-    anchor_rows = rows.join(F.broadcast(anchors), "item_id", "left_semi").select(
-        "user_id", F.col("rating").alias("rating_a"), F.col("copies").alias("copies_a"))
-    other = rows.join(cands.select("item_id"), "item_id", "left_semi").select(
-        "user_id", "item_id", F.col("rating").alias("rating_b"), F.col("copies").alias("copies_b"))
-    pairs = anchor_rows.join(other.hint("shuffle_merge"), "user_id").withColumn(
-        "weight", F.col("copies_a") * F.col("copies_b"))
-    sums = similarity.pair_sums(pairs, ["item_id"])
-    scored = similarity.scores_from_sums(sums, ["item_id"])
-    good = scored.where((F.col("score") > min_score) & (F.col("strength") > min_strength))
-    return ranking.top_k(good, similarity.best_first(), k).select(
-        F.col("rank").cast("int").alias("rank"), "item_id", "score", "strength")
-
-
-def approx_similar_items_job(spark: SparkSession, folder: str, anchor: int = DEFAULT_ANCHOR,
-                             k: int = 50) -> DataFrame:
-    return approx_similar_items(tables.read_ratings(spark, folder), anchor, k)
+    mine = similarity.usable(ratings).where(F.col("item_id") == anchor)
+    share = min(1.0, raters / max(1, mine.count()))
+    chosen = F.pmod(F.xxhash64("user_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    sample = mine.where(chosen).groupBy("user_id", F.col("rating").alias("rating_a")).agg(F.count(F.lit(1)).alias("weight"))
+    pairs = (similarity.usable(ratings).where(chosen & (F.col("item_id") != anchor)).withColumnRenamed("rating", "rating_b")
+             .join(F.broadcast(sample), "user_id"))
+    found = similarity.scores_from_sums(similarity.pair_sums(pairs, ["item_id"]), ["item_id"])
+    return found.where((F.col("strength") > SLACK * share * min_strength) & (F.col("score") > min_score - (1 - SLACK) / 10)).select("item_id")
+
+
+def approx_similar_items(ratings: DataFrame, anchor: int, min_score: float, min_strength: int, k: int,
+                         raters: int = RATERS) -> DataFrame:
+    """The ``k`` best neighbours of ``anchor`` among the likely ones, with exact scores."""
+    anchors = ratings.sparkSession.createDataFrame([(int(anchor),)], "item_id long")
+    few = likely_neighbours(ratings, anchor, min_score, min_strength, raters).union(anchors)
+    scored = similarity.anchored_similarities(ratings.join(few, "item_id", "left_semi"), anchors)
+    best = ranking.top_k(similarity.qualified(scored, min_score, min_strength).drop("anchor_id"), similarity.best_first(), k)
+    return best.select(F.col("rank").cast("int").alias("rank"), "item_id", "score", "strength")
+
+
+def approx_similar_items_job(spark: SparkSession, folder: str, anchor: int = DEFAULT_ANCHOR, min_score: float = 0.97,
+                             min_strength: int = 1000, k: int = 50) -> DataFrame:
+    return approx_similar_items(tables.read_ratings(spark, folder), anchor, min_score, min_strength, k)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.session import run_folder
-from rillet.sources import ingest
+from rillet.sources import ingest, tables
 
 
 def _out(spark: SparkSession, name: str, out: str | None) -> str:
@@ -50,8 +50,19 @@ def catalog_title_upsert_job(spark: SparkSession, folder: str, batches: int = 4,
                                        batches)
 
 
+def ingest_rating_lines_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The valid ratings of the raw lines in ``rating_lines``."""
+    return ingest.ingest_rating_lines(tables.read_rating_lines(spark, folder), _out(spark, "ingest_rating_lines", out)).valid
+
+
+def ingest_rating_files_job(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """The valid ratings of plain text files in either layout."""
+    return ingest.ingest_rating_lines(spark.read.option("lineSep", "\n").text(path), out).valid
+
+
 EXPECTED_SQL_JOBS = [
     ("ingest_ratings", ingest_ratings_job, False),
+    ("ingest_rating_lines", ingest_rating_lines_job, False),
     ("ingest_people", ingest_people_job, False),
     ("ingest_readings", ingest_readings_job, False),
     ("ingest_purchases", ingest_purchases_job, False),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators import ranking, stats
 from rillet.sources import tables
-from rillet.sources.parsing import catalog_titles
+from rillet.sources.parsing import catalog_genres, catalog_titles
 
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:
@@ -142,4 +142,17 @@ def best_rated_items_job(spark: SparkSession, folder: str, min_ratings: int = 10
                             tables.read_catalog_lines(spark, folder), min_ratings, k)
 
 
-EXPECTED_SQL_JOBS = [("best_rated_items", best_rated_items_job, True)]
+def genre_ratings_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings and their mean for each genre and UTC year; a rating counts for each genre of its item.
+
+    Ratings are first summed by item and year, so few rows meet the genres.
+    """
+    rows = tables.read_ratings(spark, folder).where("rating is not null and epoch_s is not null")
+    year = F.year(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("epoch_s") / 86400).cast("int")))
+    sums = rows.groupBy("item_id", year.alias("year")).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    return (sums.join(catalog_genres(tables.read_catalog_lines(spark, folder)), "item_id").groupBy("genre", "year")
+            .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_rating")))
+
+
+EXPECTED_SQL_JOBS = [("best_rated_items", best_rated_items_job, True),
+                     ("genre_ratings_by_year", genre_ratings_by_year_job, False)]

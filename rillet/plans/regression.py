@@ -83,6 +83,16 @@ def regression_report_line_job(spark: SparkSession, folder: str,
     raise ValueError("model must be 'elastic_net' or 'gd_ridge'")
 
 
+def elastic_net_vector_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit on four features of the training split; report the weights and the held-out error."""
+    features = ["x1", "x2", "x3", "x4"]
+    train, test = reg.train_test_split(tables.read_feature_points(spark, folder))
+    model = reg.fit_elastic_net_ml(train, features=features, max_iter=1000, tol=1e-12)
+    predicted = sum((F.col(c) * float(w) for c, w in zip(features, model.coefficients)), F.lit(float(model.intercept)))
+    return test.agg(F.avg((predicted - F.col("label")) ** 2).alias("mse"), F.count(F.lit(1)).alias("n")).select(
+        F.lit(float(model.intercept)).alias("intercept"), *[F.lit(float(w)).alias(f"weight_{k}") for k, w in enumerate(model.coefficients, 1)], "mse", "n")
+
+
 EXPECTED_SQL_JOBS = [
     ("train_test_split", train_test_split_job, False),
     ("elastic_net_fit", elastic_net_fit_job, False),

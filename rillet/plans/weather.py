@@ -51,4 +51,18 @@ def station_wettest_day_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-EXPECTED_SQL_JOBS = [("station_wettest_day", station_wettest_day_job, True)]
+def station_monthly_climate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and month: mean daily high and low in °F, and precipitation in mm.
+
+    Readings that failed a quality check are left out, and repeated ones count once.
+    """
+    r = tables.read_flagged_readings(spark, folder).where(
+        F.col("kind").isin("TMAX", "TMIN", "PRCP") & F.col("tenths_c").isNotNull() & F.col("q_flag").isNull())
+    of = lambda kind: F.when(F.col("kind") == kind, F.col("tenths_c"))
+    return (r.select("station_id", "obs_date", "kind", "tenths_c").distinct()
+            .groupBy("station_id", F.substring("obs_date", 1, 6).alias("month"))
+            .agg(stats.tenths_c_to_f(F.avg(of("TMAX"))).alias("mean_high_f"), stats.tenths_c_to_f(F.avg(of("TMIN"))).alias("mean_low_f"),
+                 (F.sum(of("PRCP")) / 10).alias("precipitation_mm")))
+
+
+EXPECTED_SQL_JOBS = [("station_wettest_day", station_wettest_day_job, True), ("station_monthly_climate", station_monthly_climate_job, False)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators import graph, storage
 from rillet.sources import tables
-from rillet.sources.parsing import catalog_line_used, catalog_titles, vertex_names
+from rillet.sources.parsing import catalog_line_used, catalog_titles, rating_fields, vertex_names
 
 
 @dataclass(frozen=True)
@@ -105,24 +105,39 @@ def upsert_titles(stored: DataFrame | None, batch_lines: DataFrame) -> DataFrame
     return fresh.unionByName(stored.join(fresh.select("item_id"), "item_id", "left_anti"))
 
 
+VERSION_PREFIX = "through="
+
+
 def catalog_title_upsert(spark: SparkSession, folder: str, out: str, batches: int = 4) -> DataFrame:
-    """Apply the catalogue as ``batches`` consecutive batches of line numbers.
+    """Bring the stored title table up to date with the catalogue, in ``batches`` runs of lines.
 
-    Version ``i`` of the table is stored after batch ``i``. A rerun reuses committed versions and
-    continues with the first missing one, so a stop at any point leaves the same final table.
+    Each stored version is named after the last ``line_no`` it covers. A run starts behind the latest
+    committed version, so it picks up lines that arrived since, whatever the batch count was, and a
+    stop at any point leaves the same final table.
     """
     lines = tables.read_catalog_lines(spark, folder)
-    span = lines.agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi")).first()
-    if span["lo"] is None:
-        return spark.createDataFrame([], "item_id long, title string")
-    lo, hi = int(span["lo"]), int(span["hi"])
-    width = max(1, -(-(hi - lo + 1) // max(1, batches)))
-    current: DataFrame | None = None
-    for i, start in enumerate(range(lo, hi + 1, width)):
-        step = f"{out}/version={i:05d}"
-        done = storage.committed_attempt(spark, step)
-        if done is None:
-            batch = lines.where((F.col("line_no") >= start) & (F.col("line_no") < start + width))
-            done = storage.write_step(upsert_titles(current, batch), step)
-        current = spark.read.parquet(done)
-    return current
+    covered, current = None, None
+    for name in sorted(storage.subfolders(spark, out), reverse=True):
+        done = storage.committed_attempt(spark, f"{out}/{name}") if name.startswith(VERSION_PREFIX) else None
+        if done:
+            covered, current = int(name.removeprefix(VERSION_PREFIX)), spark.read.parquet(done)
+            break
+    new = lines if covered is None else lines.where(F.col("line_no") > covered)
+    span = new.agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi")).first()
+    if span["lo"] is not None:
+        width = -(-(span["hi"] - span["lo"] + 1) // max(1, batches))
+        for start in range(span["lo"], span["hi"] + 1, width):
+            end = min(start + width - 1, span["hi"])
+            merged = upsert_titles(current, lines.where(F.col("line_no").between(start, end)))
+            current = spark.read.parquet(storage.write_step(merged, f"{out}/{VERSION_PREFIX}{end:019d}"))
+    return current if current is not None else spark.createDataFrame([], "item_id long, title string")
+
+
+def ingest_rating_lines(lines: DataFrame, out: str) -> Stored:
+    """Ratings from raw text lines (column ``value``), in either source layout.
+
+    Lines without a readable user, item and rating are quarantined whole; an unreadable time is null.
+    """
+    parsed = lines.select("*", rating_fields(F.col("value")).alias("fields")).select("*", "fields.*").drop("fields")
+    return split_and_store(parsed, F.col("rating").isNotNull() & F.col("user_id").isNotNull() & F.col("item_id").isNotNull(),
+                           out, ["user_id", "item_id", "rating", "epoch_s"], lines.columns)

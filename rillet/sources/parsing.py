@@ -87,3 +87,25 @@ def parse_name_lines(lines: DataFrame) -> DataFrame:
 def vertex_names(lines: DataFrame) -> DataFrame:
     """One ``(id, name)`` per vertex id: the used line with the lowest ``line_no`` wins."""
     return parse_name_lines(lines).groupBy("id").agg(F.min_by("name", "line_no").alias("name"))
+
+
+def rating_fields(value: Column) -> Column:
+    """A struct ``user_id, item_id, rating, epoch_s`` from a line of a rating file.
+
+    Fields are separated by ``::`` if the line holds it, else by tabs; spaces around them don't
+    matter and further ones are ignored. A field that is not a plain number gives null.
+    """
+    line = drop_one_trailing_cr(value)
+    parts = F.split(line, F.when(line.contains("::"), "::").otherwise("\t"), -1)
+    field = lambda i, form, kind: F.when(F.trim(F.get(parts, i)).rlike(form), F.trim(F.get(parts, i)).try_cast(kind))
+    whole = r"\A[0-9]{1,18}\z"
+    return F.struct(field(0, whole, "bigint").alias("user_id"), field(1, whole, "bigint").alias("item_id"),
+                    field(2, r"\A[0-9]+(\.[0-9]+)?\z", "double").alias("rating"), field(3, whole, "bigint").alias("epoch_s"))
+
+
+def catalog_genres(lines: DataFrame) -> DataFrame:
+    """One ``(item_id, genre)`` for each genre on the line that gives an item its title."""
+    last = (lines.where(catalog_line_used()).select("line_no", _catalog_fields("::").alias("parts"))
+            .groupBy(F.element_at("parts", 1).try_cast("bigint").alias("item_id"))
+            .agg(F.max_by(F.get("parts", F.lit(2)), "line_no").alias("genres")))
+    return last.select("item_id", F.explode(F.array_distinct(F.split("genres", r"\|"))).alias("genre")).where("genre <> ''")

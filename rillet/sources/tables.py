@@ -21,6 +21,9 @@ BOOK_LINES_SCHEMA = "line_no bigint, value string"
 ADJACENCY_SCHEMA = "id bigint, neighbors array<bigint>"
 NAME_LINES_SCHEMA = "line_no bigint, value string"
 POINTS_SCHEMA = "line_no bigint, label double, x double"
+RATING_DELIVERIES_SCHEMA = "delivery_no bigint, user_id bigint, item_id bigint, rating double, epoch_s bigint"
+RATING_LINES_SCHEMA = "line_no bigint, value string"
+FEATURE_POINTS_SCHEMA = "line_no bigint, label double, x1 double, x2 double, x3 double, x4 double"
 
 SCHEMAS = {
     "ratings": RATINGS_SCHEMA,
@@ -32,6 +35,9 @@ SCHEMAS = {
     "adjacency": ADJACENCY_SCHEMA,
     "name_lines": NAME_LINES_SCHEMA,
     "points": POINTS_SCHEMA,
+    "rating_deliveries": RATING_DELIVERIES_SCHEMA,
+    "rating_lines": RATING_LINES_SCHEMA,
+    "feature_points": FEATURE_POINTS_SCHEMA,
 }
 
 
@@ -68,6 +74,11 @@ def read_readings(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select(*[raw[c].cast(t).alias(n) for c, n, t in zip(first_four, names, types)])
 
 
+def read_flagged_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Station readings with their quality flag, ``q_flag``."""
+    return read_table(spark, folder, "readings").select("station_id", "obs_date", "kind", "tenths_c", "q_flag")
+
+
 def read_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases with money as exact ``decimal(18,2)``, never binary floating point."""
     return read_table(spark, folder, "purchases")
@@ -88,3 +99,12 @@ def read_name_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_points(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled points: the label comes first, then the single feature ``x``."""
     return read_table(spark, folder, "points")
+
+
+def read_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "rating_lines")
+
+
+def read_feature_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled points with the features ``x1`` to ``x4``."""
+    return read_table(spark, folder, "feature_points")

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["ratings", "catalog_lines", "people", "readings", "purchases", "book_lines",
-          "adjacency", "name_lines", "points"]
+          "adjacency", "name_lines", "points", "rating_lines"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -92,37 +92,13 @@ def test_top_words_bounds(spark, name):
     assert must <= {r.word for r in got}
 
 
-def test_approx_neighbours_are_scored_exactly(spark):
-    folder = data_dir("sf0.01")
-    ratings = tables.read_ratings(spark, folder)
-    got = approx.approx_similar_items(ratings, 11, k=50, min_strength=10).collect()
-    assert got
-    anchors = spark.createDataFrame([(11,)], "item_id long")
-    exact = {r.item_id: (r.score, r.strength)
-             for r in similarity.anchored_similarities(ratings, anchors).collect()}
-    for row in got:
-        assert exact[row.item_id] == (row.score, row.strength)
-    ranks = [r["rank"] for r in got]
-    assert ranks == list(range(1, len(got) + 1))
-
-
-def test_simhash_candidates_recall_the_true_nearest_items(spark):
-    """Held-out accuracy: the band candidates of an item must contain most of its ten nearest
-    items by whole-vector cosine (what the signatures estimate), computed here by brute force."""
-    from rillet.operators import lsh
-
+@pytest.mark.parametrize("raters", [500, 20_000])
+def test_sampled_raters_find_the_exact_neighbours(spark, raters):
     ratings = tables.read_ratings(spark, data_dir("sf0.01"))
-    pdf = ratings.where("rating IS NOT NULL").toPandas()
-    vec = pdf.groupby(["item_id", "user_id"])["rating"].sum()
-    norms = vec.pow(2).groupby(level=0).sum().pow(0.5)
-    anchor = 11
-    mine = vec.loc[anchor].rename("ra").reset_index()
-    joined = vec.reset_index().merge(mine, on="user_id")
-    dots = (joined["rating"] * joined["ra"]).groupby(joined["item_id"]).sum()
-    cos = (dots / (norms.loc[dots.index] * norms.loc[anchor])).drop(anchor).sort_values(
-        ascending=False)
-    nearest = set(cos.index[:10])
-    anchors = spark.createDataFrame([(anchor,)], "item_id long")
-    found = {r.item_id for r in lsh.candidates_for(lsh.signatures(ratings), anchors).collect()}
-    assert len(nearest & found) >= 6
-    assert len(found) < len(norms) - 1
+    anchors = spark.createDataFrame([(11,)], "item_id long")
+    exact = similarity.qualified(similarity.anchored_similarities(ratings, anchors), 0.9, 100).collect()
+    want = {(r.item_id, r.score, r.strength) for r in exact}
+    got = approx.approx_similar_items(ratings, 11, 0.9, 100, 1000, raters).collect()
+    assert {(r.item_id, r.score, r.strength) for r in got} <= want
+    assert len(got) >= 0.9 * len(want) > 0
+    assert [r["rank"] for r in got] == list(range(1, len(got) + 1))
