@@ -28,8 +28,8 @@ from rillet.llm.words import read_table
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Bytes of text handled at once, words in one query, and pieces that a process remembers.
-SLICE_BYTES = 1 << 21
-WORDS_AT_ONCE = 20_000
+SLICE_BYTES = 1 << 20
+WORDS_AT_ONCE = 10_000
 REMEMBERED = 1_000_000
 #: Longer pieces are contracted with a queue: their rows times steps grow with the square of the length.
 LONG_PIECE = 256
@@ -66,7 +66,7 @@ class BytePairs:
         self.known: dict[str, bytes] = {}
         merges = [(self.ranks[t[:k]], self.ranks[t[k:]], r) for t, r in self.ranks.items() for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks]
         self.merges = {(a, b): r for a, b, r in merges}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self._load("merges", pa.table(dict(zip(("first", "second", "merged"), (np.array(c, np.int32) for c in zip(*merges))))))
         self._load("vocabulary", pa.table({"id": np.array(list(self.ranks.values()), np.int32), "hex": [t.hex() for t in self.ranks]}))
 
