@@ -84,11 +84,14 @@ def aligned(index: DataFrame, wanted: DataFrame, lists: int = LISTS) -> DataFram
     """Places where an item's rare terms stand at their distances: the document, ``item``, ``shift``.
 
     ``shift`` is the document's word at which the item would start. A place needs ``lists`` terms, or
-    one for an item of a single word; ``contexts`` has the words around the rarest ones.
+    one for an item of a single word; ``contexts`` has the words around the rarest ones. Items travel as
+    hashes; should two be equal, both are compared with the text.
     """
     context = F.when(F.col("context").isNotNull(), F.struct("position", "begin", "context"))
-    return (index.join(wanted, "term").groupBy("doc_id", "text_hash", "item", (F.col("position") - F.col("offset")).alias("shift"))
-            .agg(F.count("*").alias("n"), F.collect_list(context).alias("contexts")).where(F.col("n") >= F.least(F.lit(lists), F.col("item.span"))))
+    seeds = wanted.select("term", "offset", F.xxhash64("item").alias("key"), F.least(F.lit(lists), F.col("item.span")).alias("least"))
+    places = (index.join(seeds, "term").groupBy("doc_id", "text_hash", "key", "least", (F.col("position") - F.col("offset")).alias("shift"))
+              .agg(F.count("*").alias("n"), F.collect_list(context).alias("contexts")).where(F.col("n") >= F.col("least")))
+    return places.join(wanted.select("item").distinct().withColumn("key", F.xxhash64("item")), "key").drop("key", "least")
 
 
 def near(index: DataFrame, wanted: DataFrame, within: int, terms_found: int = 3) -> DataFrame:
