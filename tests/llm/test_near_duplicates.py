@@ -58,4 +58,4 @@ def test_one_document_of_each_class_stays(spark):
 
 
 def test_prefixes_shorten_for_more_recall():
-    assert [prefix_length(0.8, r) for r in (0.5, 0.95, 0.999)] == [8, 8, 5] or prefix_length(0.8, 0.5) >= prefix_length(0.8, 0.999)
+    assert [prefix_length(0.8, r) for r in (0.5, 0.95, 0.999)] == [8, 8, 5]

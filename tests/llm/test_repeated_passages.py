@@ -25,7 +25,7 @@ def expected(rows, size=20):
 
 def test_matches_the_definition(spark):
     rows = [(i, t) for i, t in odd_texts() if i is not None and i not in (4, 13)] + [(4, text(40, 1)), (20, text(25, 4)[5:])]
-    got = {r.doc_id: (r.passages.n_words, r.passages.n_removed, " ".join((r.text or "").encode().split() and [w.decode() for w in r.text.encode().split()]))
+    got = {r.doc_id: (r.passages.n_words, r.passages.n_removed, b" ".join((r.text or "").encode().split()).decode())
            for r in without_repeated_passages(docs(spark, rows)).collect()}
     assert got == expected(rows)
 
@@ -42,7 +42,7 @@ def test_rows_that_repeat_an_id(spark):
 def test_white_space_around_kept_words_stays(spark):
     shared = text(20, 1)
     rows = [(1, shared), (2, f" a\n\nb  {shared}\n\tc ")]
-    assert [r.text for r in cut_repeated_passages(docs(spark, rows)).collect()if r.doc_id == 2] == [" a\n\nb  c "]
+    assert [r.text for r in cut_repeated_passages(docs(spark, rows)).collect() if r.doc_id == 2] == [" a\n\nb  c "]
     assert cut_repeated_passages(docs(spark, [*rows, (3, shared)])).count() == 2
 
 
