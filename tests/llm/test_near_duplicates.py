@@ -49,6 +49,26 @@ def test_a_large_group_is_one_class(spark):
     assert all(r.class_id == r.doc_id and r.n_links == 0 for r in got if r.doc_id >= 1000)
 
 
+def test_similar_pairs_within_a_family_that_shares_a_template(spark):
+    template, rows = words(240, 3), []
+    for k in range(60):  # two texts of different k are about 0.75 alike, the two of one k about 0.85
+        own = words(36, 700 + k)
+        rows += [(2 * k, " ".join(template + own)), (2 * k + 1, " ".join(template + own[:14] + words(22, 900 + k)))]
+    sets = {i: shingles(t) for i, t in rows}
+    links = dict.fromkeys(sets, 0)
+    for i, j in combinations(sets, 2):
+        if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+            links[i], links[j] = links[i] + 1, links[j] + 1
+    got = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(docs(spark, rows)).collect()}
+    assert 60 <= len(set(classes(rows).values())) < 120 and got == {i: (c, links[i]) for i, c in classes(rows).items()}
+
+
+def test_links_of_a_large_family_are_all_counted(spark):
+    base = words(300, 9)
+    rows = [(k, changed(base, k, 2)) for k in range(150)]
+    assert {r.n_links for r in near_duplicates(docs(spark, rows)).collect()} == {149}
+
+
 def test_one_document_of_each_class_stays(spark):
     kept = without_near_duplicates(docs(spark, odd_texts())).collect()
     assert kept[0].asDict().keys() == {"doc_id", "text", "row", "doc", "node"}
