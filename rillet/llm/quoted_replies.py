@@ -1,14 +1,16 @@
 """Rebuild conversations from messages that quote each other, and drop the quotes.
 
 A line belongs to the quote level that its leading ``>`` marks give. Passages are normalised and
-hashed, and a message answers the first earlier message that wrote what it quotes. The surest evidence
+hashed, and a message answers the latest earlier message that wrote what it quotes. The surest evidence
 wins: the quoted words together with what they quote in turn, then the quoted words alone, then single
-lines. For each hash only its first author is joined, so a phrase that everyone writes adds one row.
+lines. Each quote meets one author, however many wrote the same, and the messages of a phrase that
+everyone writes are searched in ranges of their ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.session import run_folder
@@ -18,6 +20,8 @@ MARKS = r"^((?:>[ \t]?)*)"
 INTRODUCTION = r"(?i)\b(wrote|writes|schrieb|a écrit|escribió)\s*:\s*$"
 #: Single lines count as evidence from this many words on.
 LINE_WORDS = 5
+#: Ranges of message ids in which the authors of a passage are searched.
+RANGES = 1_000
 
 
 def _lines(text: Column) -> Column:
@@ -36,27 +40,56 @@ def _normal(text: Column) -> Column:
 
 def _evidence(passage: Column, below: Column) -> Column:
     """Hashes of a passage (its lines) by descending strength; ``below`` is what it quotes."""
-    key = lambda rank, *parts: F.struct(F.lit(rank).alias("rank"), F.md5(F.concat_ws("\n", F.lit(str(rank)), *parts)).alias("hash"))
+    key = lambda rank, *parts: F.struct(F.lit(rank).alias("rank"), F.unhex(F.md5(F.concat_ws("\n", F.lit(str(rank)), *parts))).alias("hash"))
     whole, under = _normal(F.array_join(passage, " ")), _normal(F.array_join(below, " "))
     long_lines = F.filter(F.transform(passage, _normal), lambda x: F.size(F.split(x, " ")) >= LINE_WORDS)
     return F.when(whole != "", F.array_distinct(F.concat(F.array(key(0, whole, under), key(1, whole)), F.transform(long_lines, lambda x: key(2, x)))))
 
 
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def in_ranges(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """``rows`` with ``part``, the number of the range their ``message_id`` is in; ranges hold about equally many messages."""
+    cuts = messages.agg(F.percentile_approx("message_id", [k / RANGES for k in range(1, RANGES)], 10 * RANGES)).first()[0] or []
+    return Bucketizer(splits=[-float("inf"), *sorted({0.0, *map(float, cuts)}), float("inf")], inputCol="message_id", outputCol="part").transform(rows)
+
+
+def latest_authors(passages: DataFrame) -> DataFrame:
+    """For each quote its ``message_id``, ``rank`` and ``author``, the latest earlier message that wrote the same.
+
+    ``passages`` has a ``hash``, the ``message_id`` and its ``part``, and a ``rank`` for quotes only. The
+    author is sought in the quote's own range of ids, then in the ranges before it.
+    """
+    author = F.when(F.col("rank").isNull(), F.col("message_id"))
+    near = Window.partitionBy("hash", "part").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    far = Window.partitionBy("hash").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = passages.groupBy("hash", "part").agg(F.max(author).alias("last")).select("hash", "part", F.max("last").over(far).alias("earlier"))
+    quotes = passages.withColumn("near", F.max(author).over(near)).where(F.col("rank").isNotNull())
+    found = quotes.join(earlier, ["hash", "part"]).withColumn("author", F.coalesce("near", "earlier"))
+    return found.where(F.col("author").isNotNull()).select("message_id", "rank", "author")
+
+
 def linked(messages: DataFrame) -> DataFrame:
     """``message_id``, its ``parent_id`` or null, and its own ``text`` without quotes.
 
-    Messages are in the order of their ids, and a parent always comes earlier. Null texts are empty.
+    Messages are in the order of their ids, which are whole numbers, and a parent always comes earlier. Null texts are empty.
     Messages without an id are left out; rows that repeat an id and text count once.
     """
-    rows = messages.where(F.col("message_id").isNotNull()).select("message_id", "text").distinct().select("message_id", _lines(F.col("text")).alias("lines"))
+    messages = messages.where(F.col("message_id").isNotNull()).select(F.col("message_id").cast("long").alias("message_id"), "text")
+    rows = messages.distinct().select("message_id", _lines(F.col("text")).alias("lines"))
     introduces = lambda x, i: (x.level == 0) & x.words.rlike(INTRODUCTION) & F.coalesce(F.get("lines", i + 1).level > 0, F.lit(False))
     rows = (rows.select("message_id", F.filter("lines", lambda x, i: ~introduces(x, i)).alias("lines"))
             .select("message_id", _at(0).alias("own"), _at(1).alias("quoted"), _at(2).alias("deeper")))
-    wrote = rows.select("message_id", F.explode(_evidence(F.col("own"), F.col("quoted"))).alias("e"))
-    first = wrote.groupBy("e.hash").agg(F.min("message_id").alias("author"))
-    quoted = rows.select("message_id", F.explode(_evidence(F.col("quoted"), F.col("deeper"))).alias("e")).select("message_id", "e.rank", "e.hash")
-    votes = quoted.join(first, "hash").where("author < message_id").groupBy("message_id", "rank", "author").count()
-    parents = votes.groupBy("message_id").agg(F.min(F.struct("rank", (-F.col("count")).alias("n"), "author")).getField("author").alias("parent_id"))
+    wrote = F.transform(_evidence(F.col("own"), F.col("quoted")), lambda e: F.struct(F.lit(None).cast("int").alias("rank"), e.hash.alias("hash")))
+    passages = F.concat(F.coalesce(wrote, F.array()), F.coalesce(_evidence(F.col("quoted"), F.col("deeper")), F.array()))
+    passages = in_ranges(rows.select("message_id", F.explode(passages).alias("e")), messages)
+    votes = latest_authors(_stored(passages.select("message_id", "part", "e.*"), f"{run_folder(messages.sparkSession, 'quoted_replies')}/passages"))
+    votes = votes.groupBy("message_id", "rank", "author").count()
+    best = F.max(F.struct(-F.col("rank"), "count", "author")).getField("author")  # of equal ones the latest
+    parents = votes.groupBy("message_id").agg(best.alias("parent_id"))
     own = F.trim(F.regexp_replace(F.array_join("own", "\n"), r"\n{3,}|^\n+|\n+$", "\n"))
     return rows.join(parents, "message_id", "left").select("message_id", "parent_id", F.btrim(own, F.lit(" \n")).alias("text"))
 
@@ -67,19 +100,14 @@ def conversations(messages: DataFrame) -> DataFrame:
     In the order of ``turn`` and ``message_id`` every message follows what it answers. Each round
     doubles the distance to the known ancestor; rounds are stored in the checkpoint folder.
     """
-    spark, folder = messages.sparkSession, run_folder(messages.sparkSession, "quoted_replies")
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
-
-    rows = stored(linked(messages), "linked")
-    up = rows.select("message_id", F.coalesce("parent_id", "message_id").alias("ancestor"), F.col("parent_id").isNotNull().cast("int").alias("turn")).distinct()
-    number, moving = 0, True
-    while moving:
-        up = stored(up, f"up-{number}")
+    folder = run_folder(messages.sparkSession, "quoted_replies")
+    rows = _stored(linked(messages), f"{folder}/linked")
+    first = F.col("parent_id").isNull()
+    up = rows.select("message_id", F.coalesce("parent_id", "message_id").alias("ancestor"), (~first).cast("int").alias("turn"), first.alias("done")).distinct()
+    number = 0
+    while not (up := _stored(up, f"{folder}/up-{number}")).where("not done").isEmpty():
         further = up.select(F.col("message_id").alias("ancestor"), F.col("ancestor").alias("next"), F.col("turn").alias("more"))
-        moving = not further.where("more > 0").join(up.select("ancestor").distinct(), "ancestor", "left_semi").isEmpty()
-        up = up.join(further, "ancestor").select("message_id", F.col("next").alias("ancestor"), (F.col("turn") + F.col("more")).alias("turn"))
+        moved = up.where("not done").join(further, "ancestor")
+        up = up.where("done").union(moved.select("message_id", F.col("next").alias("ancestor"), F.col("turn") + F.col("more"), F.col("more") == 0))
         number += 1
     return rows.join(up, "message_id").select(F.col("ancestor").alias("conversation_id"), "turn", "message_id", "parent_id", "text")

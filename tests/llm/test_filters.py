@@ -62,3 +62,18 @@ def test_long_chains_and_cycles(spark):
     got = quoted_replies.conversations(spark.createDataFrame([*rows, (0, rows[-1][1])], "message_id long, text string")).collect()
     assert all(r.parent_id is None or r.parent_id < r.message_id for r in got) and max(r.turn for r in got) >= 38
     assert quoted_replies.conversations(spark.createDataFrame([], "message_id long, text string")).count() == 0
+
+
+def test_copied_conversations_stay_apart(spark):
+    # Made-up messages; every conversation has the same words.
+    said = ["Shall we meet for lunch today?", "Yes, at noon in the small garden.", "Fine, I will bring the bread."]
+    turns = ["\n".join([f"> > {said[k - 2]}"] * (k > 1) + [f"> {said[k - 1]}"] * (k > 0) + [said[k]]) for k in range(3)]
+    rows = [(10 * c + k, turns[k]) for c in range(-20, 1500) for k in range(3)]
+    got = quoted_replies.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {(r.message_id, r.conversation_id, r.turn, r.parent_id) for r in got} == {(10 * c + k, 10 * c, k, 10 * c + k - 1 if k else None) for c in range(-20, 1500) for k in range(3)}
+
+
+def test_quotes_of_a_common_phrase_find_its_latest_author(spark):
+    rows = [(0, "the same made-up words"), *[(k, "> the same made-up words\nreply") for k in range(1, 3000)], (3000, "the same made-up words"), (3001, "> the same made-up words")]
+    got = {r.message_id: r.parent_id for r in quoted_replies.linked(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {0: None, 3000: None, 3001: 3000} | dict.fromkeys(range(1, 3000), 0)
