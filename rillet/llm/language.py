@@ -42,10 +42,11 @@ def learn(labelled: DataFrame) -> dict[str, bytes]:
     Its texts are picked by the hash of their content. Rows without text or language teach nothing.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "text", F.xxhash64("text").alias("hash"))
-    langs = F.broadcast(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES))
+    texts = rows.groupBy("lang", "hash").count()
+    langs = F.broadcast(texts.groupBy("lang").agg(F.sum("count").alias("count"), F.count("*").alias("n_texts")).orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    few = F.pmod("hash", F.lit(1 << 31)) < F.lit(4 * SAMPLE_TEXTS) / F.col("count") * (1 << 31)  # before they are ranked
-    picked = rows.join(langs, "lang").where(few).select("lang", "count", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= SAMPLE_TEXTS)
+    few = F.pmod("hash", F.lit(1 << 31)) < F.lit(4 * SAMPLE_TEXTS) / F.col("n_texts") * (1 << 31)  # before they are ranked
+    picked = texts.select("lang", "hash").join(langs, "lang").where(few).select("lang", "count", "hash").withColumn("rank", rank).where(F.col("rank") <= SAMPLE_TEXTS)
     sample = (rows.join(F.broadcast(picked), ["lang", "hash"]).groupBy("count", "lang", "rank")
               .agg(F.min(F.substring("text", 1, SAMPLE_CHARS)).alias("text")))
     texts: dict[str, list[bytes]] = {}

@@ -26,6 +26,8 @@ from rillet.llm.words import BASES, joined_words, read_table, window_hashes, wor
 #: Windows that a task gathers before it sends them, and windows that a bucket holds on average.
 CHUNK = 1 << 20
 BUCKET = 1 << 21
+#: Repeated ids, up to which they are sent to every task.
+FEW_IDS = 1 << 20
 #: Rows without an id count as coming first.
 NO_ID = -(1 << 63)
 
@@ -41,26 +43,26 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.int64).ravel().cumsum()
 
 
-def _packed(keys: np.ndarray, ids: np.ndarray, places: np.ndarray, hashes: np.ndarray | None = None) -> list[tuple]:
+def _packed(keys: np.ndarray, ids: np.ndarray, versions: np.ndarray, places: np.ndarray, hashes: np.ndarray | None = None) -> list[tuple]:
     """One packed row for each key; the order within a key stays."""
     order = np.argsort(keys, kind="stable")
     cuts = np.flatnonzero(np.diff(keys[order], prepend=-1, append=-1)) if len(keys) else [0]
-    return [(int(keys[rows[0]]), pack(ids[rows]), pack(places[rows]), None if hashes is None else hashes[rows].tobytes())
+    return [(int(keys[rows[0]]), pack(ids[rows]), pack(versions[rows]), pack(places[rows]), None if hashes is None else hashes[rows].tobytes())
             for rows in (order[a:b] for a, b in zip(cuts[:-1], cuts[1:]))]
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = {"key": pa.int64(), "ids": pa.binary(), "places": pa.binary(), "hashes": pa.binary()}
+    types = {"key": pa.int64(), "ids": pa.binary(), "versions": pa.binary(), "places": pa.binary(), "hashes": pa.binary()}
     return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types.values())], names=list(types))
 
 
-def _firsts(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _firsts(ids: np.ndarray, versions: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the first place of each hash, and of the later places; the input is in text order."""
     order = np.argsort(hashes, kind="stable")
     first = np.ones(len(order), bool)
     first[1:] = hashes[order[1:]] != hashes[order[:-1]]
     origin = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-    moved = (ids[order] != ids[origin]) | (places[order] != places[origin])
+    moved = (ids[order] != ids[origin]) | (versions[order] != versions[origin]) | (places[order] != places[origin])
     return np.sort(order[first]), np.sort(order[moved])
 
 
@@ -74,13 +76,13 @@ def _blocks(size: int, buckets: int):
     def blocks_of(docs: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
         docs.sort(key=lambda d: d[:2])
         counts = [len(d[2]) - size + 1 for d in docs]
-        ids = np.repeat(np.array([d[0] for d in docs], np.int64), counts)
-        places = np.concatenate([np.arange(n) + (d[1] << 32) for d, n in zip(docs, counts)])
+        ids, versions = (np.repeat(np.array([d[k] for d in docs], np.int64), counts) for k in (0, 1))
+        places = np.concatenate([np.arange(n) for n in counts])
         hashes = np.concatenate([window_hashes(d[2], size) for d in docs])
         bucket = _buckets(np.concatenate([window_hashes(d[2], size, BASES[1]) for d in docs]), buckets)
-        first, later = _firsts(ids, places, hashes)
+        first, later = _firsts(ids, versions, places, hashes)
         own = np.full(len(later), int(hashes[0] % np.uint64(buckets)))  # any bucket, another for each chunk
-        return _batch(_packed(bucket[first], ids[first], places[first], hashes[first]) + _packed(own, ids[later], places[later]))
+        return _batch(_packed(bucket[first], ids[first], versions[first], places[first], hashes[first]) + _packed(own, ids[later], versions[later], places[later]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, held = [], 0
@@ -101,29 +103,31 @@ def _blocks(size: int, buckets: int):
 def _later(parts: int):
     """The places in one bucket whose window also starts earlier, packed by document part."""
     def run(blocks: pa.Table) -> pa.Table:
-        rows = blocks.select(["ids", "places", "hashes"]).to_pylist()
-        found = [(unpack(r["ids"]), unpack(r["places"])) for r in rows if r["hashes"] is None]
-        if new := [(unpack(r["ids"]), unpack(r["places"]), np.frombuffer(r["hashes"], np.uint64)) for r in rows if r["hashes"] is not None]:
-            ids, places, hashes = (np.concatenate(x) for x in zip(*new))
-            order = np.lexsort((places, ids))
-            ids, places = ids[order], places[order]
-            later = _firsts(ids, places, hashes[order])[1]
-            found.append((ids[later], places[later]))
-        ids, places = (np.concatenate(x) for x in zip(*found))
-        order = np.lexsort((places, ids))
-        ids, places = ids[order], places[order]
-        return pa.Table.from_batches([_batch(_packed(_buckets(ids.view(np.uint64) * np.uint64(BASES[0]), parts), ids, places))])
+        rows = blocks.select(["ids", "versions", "places", "hashes"]).to_pylist()
+        places_of = lambda r: [unpack(r[c]) for c in ("ids", "versions", "places")]
+        found = [places_of(r) for r in rows if r["hashes"] is None]
+        if new := [(*places_of(r), np.frombuffer(r["hashes"], np.uint64)) for r in rows if r["hashes"] is not None]:
+            *new, hashes = (np.concatenate(x) for x in zip(*new))
+            order = np.lexsort(new[::-1])
+            new = [x[order] for x in new]
+            later = _firsts(*new, hashes[order])[1]
+            found.append([x[later] for x in new])
+        found = [np.concatenate(x) for x in zip(*found)]
+        order = np.lexsort(found[::-1])
+        ids, versions, places = (x[order] for x in found)
+        mixed = ids.view(np.uint64) * np.uint64(BASES[0]) + versions.view(np.uint64) * np.uint64(BASES[1])
+        return pa.Table.from_batches([_batch(_packed(_buckets(mixed, parts), ids, versions, places))])
     return run
 
 
 def _by_document(blocks: pa.Table) -> pa.Table:
     """One row for each document of a part, with all places whose window also starts earlier."""
-    ids, places = (np.concatenate([unpack(x) for x in blocks[c].to_pylist()]) for c in ("ids", "places"))
-    order = np.lexsort((places, ids))
-    ids, places = ids[order], places[order]
-    cuts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    found = [np.concatenate([unpack(x) for x in blocks[c].to_pylist()]) for c in ("ids", "versions", "places")]
+    order = np.lexsort(found[::-1])
+    ids, versions, places = (x[order] for x in found)
+    cuts = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (versions[1:] != versions[:-1])][:len(ids)])
     lists = pa.ListArray.from_arrays(pa.array(np.r_[cuts, len(ids)].astype(np.int32)), pa.array(places))
-    return pa.table({"doc_id": pa.array(ids[cuts]), "places": lists})
+    return pa.table({"doc_id": pa.array(ids[cuts]), "version": pa.array(versions[cuts]), "places": lists})
 
 
 def _cut(size: int):
@@ -131,12 +135,11 @@ def _cut(size: int):
     space = np.zeros(256, bool)
     space[[9, 10, 11, 12, 13, 32]] = True
 
-    def cut(text: str | None, version: int, places) -> tuple[str | None, int, int]:
+    def cut(text: str | None, places) -> tuple[str | None, int, int]:
         data = text.encode("utf-8", "replace") if text else b""
         if places is None:
             return text, len(data.split()), 0
-        places = np.asarray(places)
-        starts = places[places >> 32 == version] & 0xFFFFFFFF
+        starts = np.asarray(places)
         word = ~space[np.frombuffer(data, np.uint8)]
         begins = np.flatnonzero(word & ~np.r_[False, word[:-1]])
         depth = np.zeros(len(begins) + 1, np.int64)
@@ -151,11 +154,25 @@ def _cut(size: int):
         return kept.decode(), len(begins), int(gone.sum())
 
     @F.pandas_udf("text string, n_words long, n_removed long")
-    def udf(texts: pd.Series, versions: pd.Series, places: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([cut(*x) for x in zip(texts, versions, places)], columns=["text", "n_words", "n_removed"])
+    def udf(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([cut(*x) for x in zip(texts, places)], columns=["text", "n_words", "n_removed"])
     return udf
 
 
+def with_versions(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``version`` that tells apart the texts of an id: their hash, or 0 if the id has one text.
+
+    ``docs`` has ``doc_id``, ``NO_ID`` for none, and ``text``. Zeros take no room in packed blocks.
+    """
+    text = F.xxhash64("text")
+    shared = docs.groupBy("doc_id").agg(F.min(text).alias("least"), F.max(text).alias("most")).where("least <> most and doc_id <> %d" % NO_ID).select("doc_id", F.lit(True).alias("shared"))
+    n_shared = shared.limit(FEW_IDS + 1).count()
+    if n_shared:
+        docs = docs.join(F.broadcast(shared) if n_shared <= FEW_IDS else shared, "doc_id", "left")
+    alone = (F.col("doc_id") != NO_ID) & (F.col("shared").isNull() if n_shared else F.lit(True))
+    return docs.withColumn("version", F.when(alone, F.lit(0)).otherwise(text)).drop("shared")
+
+
 def without_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
     """``docs`` with ``text`` cut, and ``n_words`` and ``n_removed`` in a column ``passages``.
 
@@ -167,16 +184,15 @@ def without_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
     """
     n_chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(1, n_chars // (6 * BUCKET))
-    version = F.xxhash64("text").bitwiseAND(127)
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    packed = "key long, ids binary, places binary, hashes binary"
-    later = (docs.select(doc_id.alias("doc_id"), version.alias("version"), "text").mapInArrow(_blocks(size, buckets), packed)
+    rows = with_versions(docs.select(F.struct("*").alias("row"), doc_id.alias("doc_id"), "text"))
+    packed = "key long, ids binary, versions binary, places binary, hashes binary"
+    later = (rows.select("doc_id", "version", "text").mapInArrow(_blocks(size, buckets), packed)
              .groupBy("key").applyInArrow(_later(buckets), packed)
-             .groupBy("key").applyInArrow(_by_document, "doc_id long, places array<long>"))
-    rows = docs.select(F.struct("*").alias("row"), doc_id.alias("doc_id"), version.alias("version"))
-    cut = _cut(size)(F.col("row.text"), "version", "places")
+             .groupBy("key").applyInArrow(_by_document, "doc_id long, version long, places array<long>"))
+    cut = _cut(size)(F.col("row.text"), "places")
     kept = [F.col("cut.text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "passages"]
-    return (rows.join(later, "doc_id", "left").select("row", cut.alias("cut"))
+    return (rows.drop("text").join(later, ["doc_id", "version"], "left").select("row", cut.alias("cut"))
             .select(*kept, F.struct("cut.n_words", "cut.n_removed").alias("passages")))
 
 

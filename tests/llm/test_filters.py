@@ -26,6 +26,11 @@ def test_language_of_odd_texts(spark):
     assert language.Classifier(language.learn(labelled.limit(0))).predict("abc")[0] == "und"
 
 
+def test_copies_do_not_thin_out_what_is_learned(spark):
+    rows = spark.range(100_000).select(F.concat(F.lit("word"), F.translate((F.col("id") % 10).cast("string"), "0123456789", "abcdefghij")).alias("text"), F.lit("en").alias("lang"))
+    assert set(language.learn(rows)["en"].split()) == {b"word" + bytes([c]) for c in b"abcdefghij"}
+
+
 def judged(spark, urls, rules=RULES):
     rows = spark.createDataFrame([(k, u) for k, u in enumerate(urls)], "page_id long, url string")
     return [r for r in url_filter.judged(rows, rules).orderBy("page_id").collect()]

@@ -39,6 +39,16 @@ def test_rows_that_repeat_an_id(spark):
     assert [r.passages.n_removed for r in rows if r.doc_id == 9] == [50]
 
 
+def test_many_texts_without_an_id_or_with_the_same(spark):
+    shared = text(30, 1)
+    for doc_id in (None, 7):
+        rows = [(-5, shared), *[(doc_id, " ".join(f"w{k}-{n}" for n in range(25 + k % 50)) + (" " + shared) * (k % 2)) for k in range(400)]]
+        got = without_repeated_passages(docs(spark, rows)).collect()
+        removed = sorted(r.passages.n_removed for r in got)
+        assert removed == [0] * 201 + [30] * 200
+        assert all(sum(w.startswith("w") for w in r.text.split()) >= 25 for r in got if r.doc_id != -5)
+
+
 def test_white_space_around_kept_words_stays(spark):
     shared = text(20, 1)
     rows = [(1, shared), (2, f" a\n\nb  {shared}\n\tc ")]
