@@ -39,7 +39,7 @@ def normalised(text: str) -> bytes:
 def learn(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary for each ``lang`` of ``labelled``, the most frequent language first.
 
-    Its texts are picked by the hash of their content. Rows without text or language teach nothing.
+    Its texts are picked by the hash of their content; copies count once. Rows without text or language teach nothing.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "text", F.xxhash64("text").alias("hash"))
     texts = rows.groupBy("lang", "hash").count()
