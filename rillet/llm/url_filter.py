@@ -1,10 +1,10 @@
 """Judge page addresses by host and path rules, and the rest by two character language models.
 
 The addresses that rules accept and those that they reject each train a Markov model over characters.
-Longer contexts count as far as they were seen: each order is smoothed with the next shorter one. An
-address without a rule gets the models' log-likelihood difference, divided by its length, and is
-blocked below a threshold calibrated on labelled addresses kept out of the training. Characters fold
-to a small alphabet, so a model has the same few rows on any corpus. All of it is built-in Spark.
+Every context of up to five characters that occurs is kept, so the models grow with the corpus. A
+character is judged by the longest context it was seen in, smoothed with the shorter ones. An address
+without a rule gets the models' log-likelihood difference, divided by its length, and is blocked below
+a threshold calibrated on labelled addresses kept out of the training. All of it is built-in Spark.
 """
 
 from __future__ import annotations
@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 from rillet.llm.words import read_table
 from rillet.session import run_folder
 
-#: Digits fold to 0 and other characters to ``*``; ``^`` and ``$`` mark start and end.
-ALPHABET = string.ascii_lowercase + "0./-_%~:@*^$"
-OTHER = r"[^a-z0./_%~:@-]"
+#: Marks of an address's start and end.
+START, END = "\x02", "\x03"
+#: Characters of the longest stretches: one and its context.
+LONGEST = 6
+#: A table of stretches is broadcast up to this many rows, and joined by shuffle beyond it.
+MAX_BROADCAST_STRETCHES = 1_000_000
 #: Scores per unit when the threshold is sought, and the largest score looked at.
 GRID, MAX_SCORE = 50, 20
+VERDICTS = ("allow", "block")
 
 
 class Rule(NamedTuple):
@@ -53,38 +57,56 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.array_max(F.array(*fitting)) if len(rules) else F.lit(None).cast("struct<length:int,verdict:string,rule:string>")
 
 
-def grams(host: Column, path: Column) -> Column:
-    """The overlapping three-character stretches of a folded address."""
-    folded = F.regexp_replace(F.translate(F.lower(F.concat(host, path)), "123456789", "000000000"), OTHER, "*")
-    text = F.concat(F.lit("^^"), folded, F.lit("$"))
-    return F.transform(F.sequence(F.lit(1), F.length(text) - 2), lambda i: F.substring(text, i, 3))
+def stretches(host: Column, path: Column) -> Column:
+    """For each character of an address and for its end, the stretch of up to ``LONGEST`` characters that it closes."""
+    text = F.concat(F.lit(START), host, path, F.lit(END))
+    return F.transform(F.sequence(F.lit(2), F.length(text)), lambda i: F.substring(text, F.greatest(i - LONGEST + 1, F.lit(1)), F.least(i, F.lit(LONGEST))))
 
 
-def log_ratios(labelled: DataFrame) -> DataFrame:
-    """``gram`` and ``ratio``: how much likelier its last character is among accepted addresses.
+def endings(table: DataFrame) -> DataFrame:
+    """``table`` with a row for each ``ending`` of its ``stretch``, and the ending's ``length``."""
+    length = F.explode(F.sequence(F.lit(1), F.length("stretch"))).alias("length")
+    return table.select("*", length).withColumn("ending", F.expr("right(stretch, length)"))
 
-    ``labelled`` has ``verdict`` and ``grams``. The result has a row for every possible stretch, seen or
-    not. Witten-Bell smoothing weighs a context by how often, and with how many characters, it occurs.
+
+def _small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_STRETCHES else table
+
+
+def seen_stretches(labelled: DataFrame) -> DataFrame:
+    """Every stretch of one to ``LONGEST`` characters in ``labelled``, which has ``verdict`` and ``stretches``.
+
+    For each verdict ``v``: ``n_v`` counts the stretch, ``context_v`` all that differ in the last character
+    at most, and ``kinds_v`` the different ones of those.
     """
-    counts = labelled.select("verdict", F.explode("grams").alias("gram")).groupBy("verdict", "gram").count()
-    letters = F.explode(F.array(*map(F.lit, ALPHABET)))
-    grid = (labelled.sparkSession.createDataFrame([("allow",), ("block",)], "verdict string")
-            .withColumn("a", letters).withColumn("b", letters).withColumn("c", letters))
-    total = lambda value, *keys: F.coalesce(F.sum(value).over(Window.partitionBy("verdict", *keys)), F.lit(0))
-    size = len(ALPHABET)
-    seen = (grid.withColumn("gram", F.concat("a", "b", "c")).join(counts, ["verdict", "gram"], "left").withColumn("n", F.coalesce("count", F.lit(0)))
-            .withColumns({"n_ab": total("n", "a", "b"), "kinds_ab": total((F.col("n") > 0).cast("int"), "a", "b"), "n_bc": total("n", "b", "c")})
-            .withColumns({"n_b": total("n", "b"), "kinds_b": total((F.col("n_bc") > 0).cast("int"), "b") / size, "n_c": total("n", "c"), "n_all": total("n")}))
-    smooth = lambda n, context, kinds, shorter: F.when(F.col(context) > 0, (F.col(n) + F.col(kinds) * F.col(shorter)) / (F.col(context) + F.col(kinds))).otherwise(F.col(shorter))
-    likely = (seen.withColumn("p1", (F.col("n_c") + 1) / (F.col("n_all") + size)).withColumn("p2", smooth("n_bc", "n_b", "kinds_b", "p1"))
-              .withColumn("p3", smooth("n", "n_ab", "kinds_ab", "p2")))
-    return likely.groupBy("gram").agg(F.sum(F.when(F.col("verdict") == "allow", F.log("p3")).otherwise(-F.log("p3"))).alias("ratio"))
+    whole = labelled.select("verdict", F.explode("stretches").alias("stretch")).groupBy("verdict", "stretch").agg(F.count("*").alias("n"))
+    counts = endings(whole).groupBy("ending", "length").agg(*[F.sum(F.when(F.col("verdict") == v, F.col("n")).otherwise(0)).alias(f"n_{v}") for v in VERDICTS])
+    alike = Window.partitionBy("length", F.expr("left(ending, length - 1)"))
+    return counts.select("*", *[F.sum(f"n_{v}").over(alike).alias(f"context_{v}") for v in VERDICTS],
+                         *[F.count_if(F.col(f"n_{v}") > 0).over(alike).alias(f"kinds_{v}") for v in VERDICTS])
+
+
+def log_ratios(wanted: DataFrame, seen: DataFrame) -> DataFrame:
+    """For each ``stretch`` of ``wanted``, the ``ratio``: how much likelier its last character is among accepted addresses.
+
+    Its longest ending in ``seen`` decides. Witten-Bell smoothing weighs a context by how often, and with
+    how many characters, it occurs. A character that was never seen has ratio 0.
+    """
+    n_letters = max(1, seen.where("length = 1").count())
+    known = F.when(F.col("n_allow").isNotNull(), F.struct("length", *[f"{c}_{v}" for v in VERDICTS for c in ("n", "context", "kinds")]))
+    found = endings(wanted).join(_small(seen), ["ending", "length"], "left").groupBy("stretch").agg(F.sort_array(F.collect_list(known)).alias("known"))
+
+    def likelihood(v: str) -> Column:
+        def longer(p: Column, s: Column) -> Column:
+            return F.when(s[f"context_{v}"] > 0, (s[f"n_{v}"] + s[f"kinds_{v}"] * p) / (s[f"context_{v}"] + s[f"kinds_{v}"])).otherwise(p)
+        return F.aggregate("known", F.lit(1 / n_letters), longer)
+    return found.select("stretch", (F.log(likelihood("allow")) - F.log(likelihood("block"))).alias("ratio"))
 
 
 def scored(pages: DataFrame, ratios: DataFrame) -> DataFrame:
-    """``pages`` with ``score``, the mean ratio over its ``grams``, which are dropped."""
-    kept = [c for c in pages.columns if c != "grams"]
-    return (pages.withColumn("row", F.monotonically_increasing_id()).withColumn("gram", F.explode("grams")).join(F.broadcast(ratios), "gram")
+    """``pages`` with ``score``, the mean ratio over its ``stretches``, which are dropped."""
+    kept = [c for c in pages.columns if c != "stretches"]
+    return (pages.withColumn("row", F.monotonically_increasing_id()).select("row", *kept, F.explode("stretches").alias("stretch")).join(_small(ratios), "stretch")
             .groupBy("row").agg(*[F.first(c).alias(c) for c in kept], F.avg("ratio").alias("score")).drop("row"))
 
 
@@ -94,7 +116,7 @@ def threshold(labelled: DataFrame) -> float:
     Scores are counted on a fixed grid, and the threshold lies halfway between two that occur. Without both kinds of address it is 0.
     """
     step = F.round(F.greatest(F.least(F.col("score"), F.lit(MAX_SCORE)), F.lit(-MAX_SCORE)) * GRID)
-    counts = labelled.groupBy(step.alias("step")).agg(*[F.count(F.when(F.col("verdict") == v, 1)).alias(v) for v in ("allow", "block")])
+    counts = labelled.groupBy(step.alias("step")).agg(*[F.count(F.when(F.col("verdict") == v, 1)).alias(v) for v in VERDICTS])
     share = lambda v: F.try_divide(F.sum(v).over(Window.orderBy("step")), F.sum(v).over(Window.partitionBy()))  # at most 2 * GRID * MAX_SCORE rows
     after = F.coalesce(F.lead("step").over(Window.orderBy("step")), F.col("step") + 1)
     gains = counts.where("step is not null").select(((F.col("step") + after) / 2).alias("middle"), (share("block") - share("allow")).alias("gain"))
@@ -112,10 +134,11 @@ def judged(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     folder = run_folder(pages.sparkSession, "url_filter")
     host, path = host_and_path(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    rows = parts.select("page_id", "host", "path", "match.rule", "match.verdict", grams(F.col("host"), F.col("path")).alias("grams"))
+    rows = parts.select("page_id", "host", "path", "match.rule", "match.verdict", stretches(F.col("host"), F.col("path")).alias("stretches"))
     kept_out = F.xxhash64("host", "path") % 5 == 0
-    log_ratios(rows.where(F.col("verdict").isNotNull() & ~kept_out)).write.parquet(f"{folder}/ratios")
-    ratios = pages.sparkSession.read.parquet(f"{folder}/ratios")
+    stored = lambda table, name: (table.write.parquet(f"{folder}/{name}"), pages.sparkSession.read.parquet(f"{folder}/{name}"))[1]
+    seen = stored(seen_stretches(rows.where(F.col("verdict").isNotNull() & ~kept_out)), "seen")
+    ratios = stored(log_ratios(rows.select(F.explode("stretches").alias("stretch")).distinct(), seen), "ratios")
     limit = threshold(scored(rows.where(F.col("verdict").isNotNull() & kept_out), ratios))
     return scored(rows, ratios).withColumn("verdict", F.coalesce("verdict", F.when(F.col("score") < limit, "block").otherwise("allow")))
 

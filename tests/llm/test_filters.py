@@ -53,6 +53,17 @@ def test_model_separates_addresses_like_the_labelled_ones(spark):
     assert judged(spark, [], rules) == []
 
 
+def test_model_tells_long_contexts_and_scripts_apart(spark, monkeypatch):
+    rules = [Rule("allow", "a.org", "/"), Rule("block", "b.org", "/")]
+    for good, bad in ((("xmmy", "zmmw"), ("xmmw", "zmmy")), (("книга", "книги"), ("βιβλί", "βιβλα")), (("1881", "1991"), ("2772", "2662"))):
+        urls = [f"http://{host}.org/{words[k % 2]}/{words[k // 2 % 2]}/" for k in range(100) for host, words in (("a", good), ("b", bad))]
+        urls = [f"{u}{k}" for k, u in enumerate(urls)] + [f"http://c.net/{w}/{w}/" for w in (*good, *bad)]
+        verdicts = [r.verdict for r in judged(spark, urls, rules)]
+        assert verdicts[-4:] == ["allow", "allow", "block", "block"]
+    monkeypatch.setattr(url_filter, "MAX_BROADCAST_STRETCHES", 0)
+    assert [r.verdict for r in judged(spark, urls, rules)] == verdicts
+
+
 def test_replies_are_linked_and_lose_their_quotes(spark):
     # Made-up messages.
     rows = [(1, "Where shall we meet for lunch today?\nI am free."), (2, "Ann wrote:\n> Where shall we meet for lunch today?\n> I am free.\n\nAt noon."),
