@@ -21,6 +21,8 @@ from rillet.session import run_folder
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Terms whose lists are intersected for each phrase.
 LISTS = 2
+#: Different terms of an item that have to stand close together for a proximity match.
+NEAR_TERMS = 3
 #: A table of terms is broadcast up to this many rows (about 50 MB), and joined by shuffle beyond it.
 MAX_BROADCAST_TERMS = 1_000_000
 #: Documents without an id.
@@ -49,11 +51,12 @@ def phrases(benchmark: DataFrame, size: int) -> DataFrame:
             .withColumn("span", F.least(F.size("words"), F.lit(size))).withColumn("item", F.struct("id", "words", "span")))
 
 
-def rarest_terms(docs: DataFrame, items: DataFrame, lists: int = LISTS) -> DataFrame:
+def rarest_terms(docs: DataFrame, items: DataFrame, lists: int = LISTS, different: int = 0) -> DataFrame:
     """For every window of every item, its rarest terms in ``docs``: ``item``, ``offset``, ``term``.
 
-    ``rarest`` marks the rarest term of a window. A window with a term that no document has is left
-    out, as it occurs nowhere.
+    ``rarest`` marks the rarest term of a window. A window with a term that no document has occurs
+    nowhere. It is left out, unless the rarest ``different`` terms of each window are wanted too, which
+    can stand close together without the others.
     """
     vocabulary = _small(items.select(F.explode("words").alias("term")).distinct())
     counts = (docs.select(F.explode(terms(F.col("text"))).alias("term")).join(vocabulary, "term")
@@ -62,9 +65,13 @@ def rarest_terms(docs: DataFrame, items: DataFrame, lists: int = LISTS) -> DataF
                .select("item", "start", "span", F.posexplode(F.slice("words", F.col("start") + 1, F.col("span"))).alias("k", "term")))
     ranked = (windows.join(counts, "term").groupBy("item", "start", "span")
               .agg(F.sort_array(F.collect_list(F.struct("n", (F.col("start") + F.col("k")).alias("offset"), "term"))).alias("terms"))
-              .where(F.size("terms") == F.col("span")))
-    return (ranked.select("item", F.posexplode(F.slice("terms", 1, lists)).alias("rank", "t"))
-            .groupBy("item", "t.offset", "t.term").agg((F.min("rank") == 0).alias("rarest")))
+              .withColumn("whole", F.size("terms") == F.col("span")))
+    picked = F.slice("terms", 1, lists)
+    if different:
+        names = F.transform("terms", lambda t: t.term)
+        picked = F.array_union(picked, F.slice(F.filter("terms", lambda t, k: F.array_position(names, t.term) == k + 1), 1, different))
+    return (ranked.where(F.col("whole") | F.lit(different > 0)).select("item", "whole", F.posexplode(picked).alias("rank", "t"))
+            .groupBy("item", "t.offset", "t.term").agg(F.max(F.col("whole") & (F.col("rank") == 0)).alias("rarest")))
 
 
 def postings(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -94,18 +101,21 @@ def aligned(index: DataFrame, wanted: DataFrame, lists: int = LISTS) -> DataFram
     return places.join(wanted.select("item").distinct().withColumn("key", F.xxhash64("item")), "key").drop("key", "least")
 
 
-def near(index: DataFrame, wanted: DataFrame, within: int, terms_found: int = 3) -> DataFrame:
+def near(index: DataFrame, wanted: DataFrame, within: int, terms_found: int = NEAR_TERMS) -> DataFrame:
     """Items of which ``terms_found`` different rare terms stand within ``within`` words, in any order.
 
-    Returns the document and ``id``. Stretches of twice the length overlap by half, so that any
-    ``within`` words lie in one of them; the terms of a stretch are then compared by position.
+    Of an item with fewer different terms all have to. Returns the document and ``id``. Stretches of
+    twice the length overlap by half, so that any ``within`` words lie in one of them; the terms of a
+    stretch are then compared by position.
     """
     stretch = F.floor(F.col("position") / within)
-    places = (index.join(wanted.select("item.id", "term").distinct(), "term")
-              .select("doc_id", "text_hash", "id", "term", "position", F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
-              .groupBy("doc_id", "text_hash", "id", "stretch").agg(F.collect_set(F.struct("position", "term")).alias("places")))
+    least = F.least(F.lit(terms_found), F.size(F.array_distinct("item.words"))).alias("least")
+    document = ["doc_id", "text_hash", "id", "key", "least", "stretch"]
+    places = (index.join(_small(wanted.select("item.id", F.xxhash64("item").alias("key"), least, "term").distinct()), "term")
+              .select(*document[:-1], "term", "position", F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
+              .groupBy(*document).agg(F.collect_set(F.struct("position", "term")).alias("places")).where(F.size("places") >= F.col("least")))
     close = lambda p: F.size(F.array_distinct(F.transform(
-        F.filter("places", lambda q: q.position.between(p.position, p.position + within - 1)), lambda q: q.term))) >= terms_found
+        F.filter("places", lambda q: q.position.between(p.position, p.position + within - 1)), lambda q: q.term))) >= F.col("least")
     return places.where(F.exists("places", close)).select("doc_id", "text_hash", "id").distinct()
 
 
@@ -120,26 +130,31 @@ def exact(places: DataFrame) -> DataFrame:
     return places.select("doc_id", "text_hash", "item.id", hit.alias("hit")).where(F.size("hit") > 0)
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 13) -> DataFrame:
+def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, size: int = 13, proximity: bool = False) -> DataFrame:
     """The benchmark passages that each text contains, one row for each row of ``docs``.
 
     A passage is ``size`` consecutive words of an item, or a whole shorter item. Returns ``doc_id``,
     ``text_hash``, ``n_words``, ``n_hit`` (words inside a passage), ``items`` (sorted ids of the items
     found) and ``contaminated`` (at least one word in 20 is hit). Null texts have no words, and null
     items match nothing. The texts themselves are never shuffled. The rarest terms and the postings
-    are stored in the session's checkpoint folder, so no step repeats an earlier one.
+    are stored in the session's checkpoint folder, so no step repeats an earlier one. With ``proximity``,
+    ``near_items`` has the sorted ids of the items whose rare terms stand within ``size`` words.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "postings")
     stored = lambda table, name: (table.write.parquet(f"{folder}/{name}"), spark.read.parquet(f"{folder}/{name}"))[1]
-    wanted = stored(rarest_terms(docs, phrases(benchmark, size)), "terms")
+    wanted = stored(rarest_terms(docs, phrases(benchmark, size), different=NEAR_TERMS if proximity else 0), "terms")
     index = stored(postings(docs, wanted, size), "index")
     found = (exact(aligned(index, wanted)).groupBy("doc_id", "text_hash")
              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("hit")))).alias("n_hit"), F.array_sort(F.collect_set("id")).alias("items")))
+    if proximity:
+        close = near(index, wanted, size).groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("id")).alias("near_items"))
+        found = found.join(close, ["doc_id", "text_hash"], "full")
+    none = F.array().cast("array<string>")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return (docs.select(*_key(), F.size(terms(F.col("text"))).cast("long").alias("n_words")).join(found, ["doc_id", "text_hash"], "left")
             .select(F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "text_hash", "n_words", n_hit.alias("n_hit"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-                    ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated")))
+                    F.coalesce("items", none).alias("items"), ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
+                    *[F.coalesce("near_items", none).alias("near_items")] * proximity))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 13) -> DataFrame:
@@ -150,7 +165,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 13) ->
 
 
 def benchmark_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the words and benchmark items that it shares in passages of 13 words."""
-    docs = benchmark_overlap(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+    """Per document: the words and benchmark items that it shares in passages of 13 words, and the items it comes near to."""
+    docs = benchmark_overlap(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"), proximity=True)
     return docs.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                       F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+                       F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "near_items")

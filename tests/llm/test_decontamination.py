@@ -54,3 +54,12 @@ def test_near_terms_in_any_order(spark):
     rows = docs(spark, [(1, " ".join(reversed(item))), (2, (" x" * 200).join(item)), (3, " ".join(item))])
     wanted = d.rarest_terms(rows, items, 3)
     assert {r.doc_id for r in d.near(d.postings(rows, wanted, 13), wanted, 40).collect()} == {1, 3}
+
+
+def test_short_items_are_found_near(spark):
+    item = words(12, 90)
+    items = [(1, " ".join(item)), (2, " ".join([*item[:6], "unseen"])), (3, "twin twin twin " + " ".join(item[6:9])), (4, "lone pair")]
+    rows = [(1, " ".join(reversed(item))), (2, (" x" * 200).join(item)), (3, " ".join(item)), (4, "pair of a lone twin"), (5, None)]
+    got = d.benchmark_overlap(docs(spark, rows), spark.createDataFrame(items, "item_id long, text string"), proximity=True).collect()
+    assert {r.doc_id: r.near_items for r in got} == {1: ["1", "2"], 2: [], 3: ["1", "2"], 4: ["4"], 5: []}
+    assert {r.doc_id: r["items"] for r in got} == {1: [], 2: [], 3: ["1"], 4: [], 5: []}
