@@ -65,7 +65,8 @@ def re_pair(symbols: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, ...]:
         count = np.bincount(group[~odd], minlength=len(first))
         joined[at[count[group] < 2]] = False
         rank = np.empty(len(first), np.int64)
-        rank[np.argsort(count, kind="stable")] = np.arange(len(first))
+        shuffled = pair[order[first]].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)  # else equally frequent pairs would go one by one
+        rank[np.lexsort((shuffled, count))] = np.arange(len(first))
         best = np.full(used, -1)
         a, b = left[order[first]], right[order[first]]
         np.maximum.at(best, a, rank)
