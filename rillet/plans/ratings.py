@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.splitting import random_split
 from rillet.operators import ranking, stats
 from rillet.sources import tables
 from rillet.sources.parsing import catalog_genres, catalog_titles
@@ -156,3 +157,8 @@ def genre_ratings_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
 
 EXPECTED_SQL_JOBS = [("best_rated_items", best_rated_items_job, True),
                      ("genre_ratings_by_year", genre_ratings_by_year_job, False)]
+
+
+def ratings_random_split_job(spark: SparkSession, folder: str, share: float = 0.8, seed: int = 42) -> DataFrame:
+    """Rating rows, drawn at random for training or testing; they have no key."""
+    return random_split(tables.read_ratings(spark, folder), share, seed)

@@ -93,6 +93,19 @@ def elastic_net_vector_holdout_job(spark: SparkSession, folder: str) -> DataFram
         F.lit(float(model.intercept)).alias("intercept"), *[F.lit(float(w)).alias(f"weight_{k}") for k, w in enumerate(model.coefficients, 1)], "mse", "n")
 
 
+def gd_ridge_vector_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit on four features by gradient descent, in standard units; report the weights and the held-out error."""
+    train, test = reg.train_test_split(tables.read_feature_points(spark, folder))
+    model = reg.fit_gd_ridge_vector(train, ["x1", "x2", "x3", "x4"])
+    weights = [F.lit(w).alias(f"weight_{k}") for k, w in enumerate(model.weights.values(), 1)]
+    return model.errors(test).select(*weights, F.lit(model.iterations).alias("iterations"), "mse", "n")
+
+
+def elastic_net_cross_validation_job(spark: SparkSession, folder: str, choices: tuple[float, ...] = (0.03, 0.1, 0.3, 1.0, 3.0)) -> DataFrame:
+    """The error of each regularisation in five-fold cross-validation, the best one, and its fit to all points."""
+    return reg.cross_validated(tables.read_feature_points(spark, folder), ["x1", "x2", "x3", "x4"], choices)
+
+
 EXPECTED_SQL_JOBS = [
     ("train_test_split", train_test_split_job, False),
     ("elastic_net_fit", elastic_net_fit_job, False),
