@@ -12,8 +12,10 @@ import base64
 import hashlib
 import heapq
 import os
+import tempfile
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -27,8 +29,10 @@ from rillet.llm.words import read_table
 #: The split pattern; white space is named by its property, as the modules' ``\s`` differ.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Bytes of text handled at once, words in one query, and pieces that a process remembers.
+#: Bytes of text handled at once, pieces of a longer one and tokens in one query, words in one, and pieces that a process remembers.
 SLICE_BYTES = 1 << 20
+PIECES_AT_ONCE = 1 << 18
+TOKENS_AT_ONCE = 1 << 19
 WORDS_AT_ONCE = 10_000
 REMEMBERED = 1_000_000
 #: Longer pieces are contracted with a queue: their rows times steps grow with the square of the length.
@@ -52,7 +56,7 @@ WITH RECURSIVE tokens(place, id, done) AS (
 SELECT place >> 20 AS word, id FROM tokens WHERE done AND id >= 0 ORDER BY place
 """
 DECODE = """
-SELECT unhex(string_agg(v.hex, '' ORDER BY t.position)) AS text
+SELECT t.doc, unhex(string_agg(v.hex, '' ORDER BY t.position)) AS text
 FROM ids t JOIN vocabulary v USING (id) GROUP BY t.doc ORDER BY t.doc
 """
 
@@ -66,7 +70,7 @@ class BytePairs:
         self.known: dict[str, bytes] = {}
         merges = [(self.ranks[t[:k]], self.ranks[t[k:]], r) for t, r in self.ranks.items() for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks]
         self.merges = {(a, b): r for a, b, r in merges}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB", "temp_directory": tempfile.gettempdir()})
         self._load("merges", pa.table(dict(zip(("first", "second", "merged"), (np.array(c, np.int32) for c in zip(*merges))))))
         self._load("vocabulary", pa.table({"id": np.array(list(self.ranks.values()), np.int32), "hex": [t.hex() for t in self.ranks]}))
 
@@ -112,8 +116,18 @@ class BytePairs:
         return np.array([i for i in ids if i is not None], np.int32).tobytes()
 
     def encode(self, texts: list[str], split: regex.Pattern) -> list[np.ndarray]:
-        """The ids of each text. A piece that is a token itself is never split."""
-        pieces = [split.findall(text) for text in texts]
+        """The ids of each text. Texts above ``SLICE_BYTES`` are encoded in runs of pieces."""
+        short = [t for t in texts if len(t) <= SLICE_BYTES]
+        coded = iter(self._encode([split.findall(t) for t in short]))
+        return [np.frombuffer(next(coded) if len(t) <= SLICE_BYTES else b"".join(self._runs(t, split)), np.int32) for t in texts]
+
+    def _runs(self, text: str, split: regex.Pattern) -> Iterator[bytes]:
+        pieces = (m[0] for m in split.finditer(text))
+        while run := list(islice(pieces, PIECES_AT_ONCE)):
+            yield from self._encode([run])
+
+    def _encode(self, pieces: list[list[str]]) -> list[bytes]:
+        """The ids of each list of pieces, as 32-bit integers. A piece that is a token itself is never split."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [p for p in set().union(*pieces) if p not in self.known]
@@ -128,18 +142,26 @@ class BytePairs:
         for k in range(0, len(words), WORDS_AT_ONCE):
             part = words[k:k + WORDS_AT_ONCE]
             self.known.update(zip(part, self._contract([p.encode() for p in part])))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32) for p in pieces]
+        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
-        """The bytes of each list of ids."""
-        full = [k for k, i in enumerate(ids) if len(i)]
-        out = [b""] * len(ids)
-        if full:
-            sizes = [len(ids[k]) for k in full]
-            rows = pa.table({"doc": np.repeat(full, sizes), "position": np.arange(sum(sizes)), "id": np.concatenate([ids[k] for k in full])})
-            for k, text in zip(full, self._query("ids", rows, DECODE)["text"].to_pylist()):
-                out[k] = text
-        return out
+        """The bytes of each list of ids. A query decodes a run of them, whatever lists it touches."""
+        parts: list[list[bytes]] = [[] for _ in ids]
+        owner, every = np.repeat(np.arange(len(ids)), list(map(len, ids))), np.concatenate([*ids, np.empty(0, np.int32)])
+        for k in range(0, len(every), TOKENS_AT_ONCE):
+            run = slice(k, k + TOKENS_AT_ONCE)
+            found = self._query("ids", pa.table({"doc": owner[run], "position": np.arange(len(every[run])), "id": every[run].astype(np.int32)}), DECODE)
+            for doc, text in zip(found["doc"].to_pylist(), found["text"].to_pylist()):
+                parts[doc].append(text)
+        return [b"".join(p) for p in parts]
+
+
+def _digest(ids: np.ndarray) -> str:
+    """SHA-256 of the decimal ids, joined by commas."""
+    out = hashlib.sha256()
+    for k in range(0, len(ids), TOKENS_AT_ONCE):
+        out.update((("," if k else "") + ",".join(map(str, ids[k:k + TOKENS_AT_ONCE].tolist()))).encode())
+    return out.hexdigest()
 
 
 @cache
@@ -209,11 +231,10 @@ def round_trip(docs: DataFrame, ranks_file: str, pattern: str = PATTERN) -> Data
     ranks = _read(ranks_file)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digest = lambda data: hashlib.sha256(data).hexdigest()
         for batch, ids, decoded in _coded(batches, ranks, pattern):
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(i) for i in ids], pa.int64()), pa.array([digest(",".join(map(str, i.tolist())).encode()) for i in ids]),
-                pa.array(list(map(digest, decoded)))], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                batch.column("doc_id"), pa.array([len(i) for i in ids], pa.int64()), pa.array(list(map(_digest, ids))),
+                pa.array([hashlib.sha256(d).hexdigest() for d in decoded])], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import os
 import random
 import zlib
@@ -92,3 +94,16 @@ def test_token_files_read_back_in_document_order(spark, tmp_path):
         assert row == (doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     assert token_files.write_token_files(spark.createDataFrame([], SCHEMA), f"file:{tmp_path}/none", WORDS).count() == 0
+
+
+def test_long_texts_come_back_unchanged(spark):
+    """Texts that need several runs, alone and beside short ones."""
+    rows = [(1, "a b"), (2, " The quick föx, 12 dogs.\n" * 640_000), (3, None), (4, " x" * 1_500_000 + "y" * 5000)]
+    found = {r.doc_id: r for r in byte_bpe.round_trip(docs(spark, rows), RANKS).collect()}
+    for doc_id, value in rows:
+        assert found[doc_id].decoded_sha256 == hashlib.sha256((value or "").encode()).hexdigest()
+    ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, open(RANKS, "rb"))}
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN.replace(r"\p{White_Space}", r"\s").replace(r"\P{White_Space}", r"\S"), mergeable_ranks=ranks, special_tokens={})
+    ids = known.encode_ordinary(" The quick föx, 12 dogs.\n" * 1000)
+    assert found[2].n_tokens == 640 * len(ids)
+    assert found[1].ids_sha256 == hashlib.sha256(",".join(map(str, known.encode_ordinary("a b"))).encode()).hexdigest()
