@@ -2,23 +2,27 @@
 
 A line belongs to the quote level that its leading ``>`` marks give. Passages are normalised and
 hashed, and a message answers the latest earlier message that wrote what it quotes. The surest evidence
-wins: the quoted words together with what they quote in turn, then the quoted words alone, then single
+wins: the quoted words together with what they quote in turn, then the quoted words alone, then each
+unbroken block of quoted lines, which may be any lines in a row that an author wrote, then single long
 lines. Each quote meets one author, however many wrote the same, and the messages of a phrase that
 everyone writes are searched in ranges of their ids.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.llm.words import window_hashes
 from rillet.session import run_folder
 
-MARKS = r"^((?:>[ \t]?)*)"
+MARKS = r"^((?:>[ \t]?)*+)"
 #: An own line that introduces a quote, such as "Ann wrote:".
 INTRODUCTION = r"(?i)\b(wrote|writes|schrieb|a écrit|escribió)\s*:\s*$"
-#: Single lines count as evidence from this many words on.
+#: Single lines of a changed block count as evidence from this many words on.
 LINE_WORDS = 5
 #: Ranges of message ids in which the authors of a passage are searched.
 RANGES = 1_000
@@ -43,7 +47,43 @@ def _evidence(passage: Column, below: Column) -> Column:
     key = lambda rank, *parts: F.struct(F.lit(rank).alias("rank"), F.unhex(F.md5(F.concat_ws("\n", F.lit(str(rank)), *parts))).alias("hash"))
     whole, under = _normal(F.array_join(passage, " ")), _normal(F.array_join(below, " "))
     long_lines = F.filter(F.transform(passage, _normal), lambda x: F.size(F.split(x, " ")) >= LINE_WORDS)
-    return F.when(whole != "", F.array_distinct(F.concat(F.array(key(0, whole, under), key(1, whole)), F.transform(long_lines, lambda x: key(2, x)))))
+    return F.when(whole != "", F.array_distinct(F.concat(F.array(key(0, whole, under), key(1, whole)), F.transform(long_lines, lambda x: key(3, x)))))
+
+
+def _hashes(lines: list[str]) -> np.ndarray:
+    return pd.util.hash_array(np.array([" ".join(x.lower().split()) for x in lines], object), categorize=False)
+
+
+def _runs(hashes: np.ndarray, size: int) -> list[bytes]:
+    """A key for each ``size`` lines in a row."""
+    return [size.to_bytes(4, "little") + h.tobytes() for h in window_hashes(hashes, size)]
+
+
+def _quoted_blocks(lines: pd.Series) -> pd.Series:
+    """The key and number of lines of each unbroken block of level one; blank lines don't count."""
+    def blocks(rows) -> list[tuple[bytes, int]]:
+        found, block = [], []
+        for level, words in [*((r["level"], r["words"]) for r in rows), (0, "end")]:
+            if not words.strip():
+                continue
+            if level == 1:
+                block.append(words)
+            elif block:
+                found.append((_runs(_hashes(block), len(block))[0], len(block)))
+                block = []
+        return found
+    return lines.map(lambda rows: [{"hash": h, "size": n} for h, n in blocks(rows)])
+
+
+def _written_runs(sizes: list[int]):
+    """The keys of all lines in a row that a message wrote, for these numbers of lines."""
+    def runs(lines) -> list[bytes]:
+        hashes = _hashes([x for x in lines if x.strip()])
+        return list({key for size in sizes if size <= len(hashes) for key in _runs(hashes, size)})
+
+    def udf(own: pd.Series) -> pd.Series:
+        return own.map(runs)
+    return F.pandas_udf(udf, "array<binary>")
 
 
 def _stored(table: DataFrame, path: str) -> DataFrame:
@@ -81,12 +121,18 @@ def linked(messages: DataFrame) -> DataFrame:
     messages = messages.where(F.col("message_id").isNotNull()).select(F.col("message_id").cast("long").alias("message_id"), "text")
     rows = messages.distinct().select("message_id", _lines(F.col("text")).alias("lines"))
     introduces = lambda x, i: (x.level == 0) & x.words.rlike(INTRODUCTION) & F.coalesce(F.get("lines", i + 1).level > 0, F.lit(False))
-    rows = (rows.select("message_id", F.filter("lines", lambda x, i: ~introduces(x, i)).alias("lines"))
-            .select("message_id", _at(0).alias("own"), _at(1).alias("quoted"), _at(2).alias("deeper")))
-    wrote = F.transform(_evidence(F.col("own"), F.col("quoted")), lambda e: F.struct(F.lit(None).cast("int").alias("rank"), e.hash.alias("hash")))
-    passages = F.concat(F.coalesce(wrote, F.array()), F.coalesce(_evidence(F.col("quoted"), F.col("deeper")), F.array()))
+    folder = run_folder(messages.sparkSession, "quoted_replies")
+    blocks = F.pandas_udf(_quoted_blocks, "array<struct<hash: binary, size: int>>")("lines")
+    rows = _stored(rows.select("message_id", F.filter("lines", lambda x, i: ~introduces(x, i)).alias("lines"))
+                   .select("message_id", _at(0).alias("own"), _at(1).alias("quoted"), _at(2).alias("deeper"), blocks.alias("blocks")), f"{folder}/lines")
+    sizes = [r.size for r in rows.select(F.explode("blocks.size").alias("size")).distinct().collect()]  # at most the lines of a message
+    rows = rows.withColumn("runs", _written_runs(sizes)("own"))
+    wrote = F.transform(F.concat(F.coalesce(F.transform(_evidence(F.col("own"), F.col("quoted")), lambda e: e.hash), F.array()), "runs"),
+                        lambda h: F.struct(F.lit(None).cast("int").alias("rank"), h.alias("hash")))
+    quotes = F.transform("blocks", lambda b: F.struct(F.lit(2).alias("rank"), b.hash.alias("hash")))
+    passages = F.concat(wrote, F.coalesce(_evidence(F.col("quoted"), F.col("deeper")), F.array()), quotes)
     passages = in_ranges(rows.select("message_id", F.explode(passages).alias("e")), messages)
-    votes = latest_authors(_stored(passages.select("message_id", "part", "e.*"), f"{run_folder(messages.sparkSession, 'quoted_replies')}/passages"))
+    votes = latest_authors(_stored(passages.select("message_id", "part", "e.*"), f"{folder}/passages"))
     votes = votes.groupBy("message_id", "rank", "author").count()
     best = F.max(F.struct(-F.col("rank"), "count", "author")).getField("author")  # of equal ones the latest
     parents = votes.groupBy("message_id").agg(best.alias("parent_id"))

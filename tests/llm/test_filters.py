@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from rillet.llm import language, quoted_replies, url_filter
@@ -93,3 +95,37 @@ def test_quotes_of_a_common_phrase_find_its_latest_author(spark):
     rows = [(0, "the same made-up words"), *[(k, "> the same made-up words\nreply") for k in range(1, 3000)], (3000, "the same made-up words"), (3001, "> the same made-up words")]
     got = {r.message_id: r.parent_id for r in quoted_replies.linked(spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert got == {0: None, 3000: None, 3001: 3000} | dict.fromkeys(range(1, 3000), 0)
+
+
+def test_parts_of_messages_find_their_author(spark):
+    # Made-up messages with short lines.
+    rows = [(1, "Hello all.\nThe garden is open.\nBring some bread.\nAnn"), (2, "> The garden is open.\n> Bring some bread.\nFine."), (3, "> Bring some bread.\nHow much?"),
+            (4, "> The garden is open.\nGood.\n> Ann\nHello Ann."), (5, "> The  GARDEN is open.\n>\n> Bring some bread.\nYes.")]
+    got = {r.message_id: r.parent_id for r in quoted_replies.linked(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {1: None, 2: 1, 3: 1, 4: 1, 5: 1}
+
+
+def test_quoted_lines_equal_plain_search(spark):
+    rng, rows, wrote, wanted = random.Random(6), [], {}, {}
+    for k in range(400):
+        own = [rng.choice("abcdefghijkl") + rng.choice(["", " x", " y z"]) for _ in range(rng.randint(1, 6))]
+        quoted = []
+        if k and rng.random() < 0.8:
+            lines = wrote[rng.randrange(k)][0]
+            start = rng.randrange(len(lines))
+            quoted = lines[start:start + rng.randint(1, 6)] if rng.random() < 0.9 else ["nobody", "wrote this"]
+        holds = lambda j: any(wrote[j][0][i:i + len(quoted)] == quoted for i in range(len(wrote[j][0])))
+        equal = lambda j: " ".join(wrote[j][0]) == " ".join(quoted)
+        tests = (lambda j: equal(j) and not wrote[j][1], equal, holds)
+        wanted[k] = next((max(found) for test in tests if quoted and (found := [j for j in range(k) if test(j)])), None)
+        wrote[k] = own, quoted
+        rows.append((k, "\n".join([*(f"> {q}" for q in quoted), *own])))
+    got = {r.message_id: r.parent_id for r in quoted_replies.linked(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == wanted
+
+
+def test_long_and_odd_messages(spark):
+    long = "\n".join(f"line {k}" for k in range(20_000))
+    rows = [(1, long, "x"), (2, "> line 700\n> line 701\nseen", "x"), (3, None, None), (3, None, None), (3, "other", "x"), (4, ">" * 5000 + "deep\n" + "y" * 1_000_000, "x")]
+    got = quoted_replies.linked(spark.createDataFrame(rows, "message_id long, text string, lines string")).collect()
+    assert {r.message_id: r.parent_id for r in got} == {1: None, 2: 1, 3: None, 4: None} and len(got) == 5
