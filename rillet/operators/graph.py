@@ -73,14 +73,15 @@ def _bind_store(spark: SparkSession, store: str, sources: list[int], edge_df: Da
 
 
 def breadth_first(spark: SparkSession, edge_df: DataFrame, sources: list[int], max_depth: int,
-                  store: str, targets: list[tuple[int, int]] | None = None) -> DataFrame:
+                  store: str, targets: list[tuple[int, int]] | None = None, resume: bool = True) -> DataFrame:
     """Least hop distance from each source to every vertex it reaches within ``max_depth``.
 
     Returns ``(source, id, distance, hits)``: ``hits`` counts the edges from vertices at
     ``distance - 1`` into the vertex (0 for the source itself). The search stops at an empty
     frontier or after ``max_depth`` levels. With ``targets`` (``(source, target)`` pairs), a source
     goes no further once all its targets are reached. Levels already committed in ``store`` are
-    reused; a store that belongs to other sources or another graph raises an error.
+    reused; a store that belongs to other sources or another graph raises an error. With ``resume`` off,
+    ``store`` must be a new folder, and the graph isn't digested for later runs.
 
     The size of each new level is observed while it is written, so deciding whether to go on costs
     no extra pass over the data.
@@ -99,7 +100,8 @@ def breadth_first(spark: SparkSession, edge_df: DataFrame, sources: list[int], m
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        _bind_store(spark, store, source_ids, cached_edges)
+        if resume:
+            _bind_store(spark, store, source_ids, cached_edges)
         levels = _committed_levels(spark, store)
         if not levels:
             seed = spark.createDataFrame([(s, s, 0, 0) for s in source_ids], LEVEL_SCHEMA)
@@ -128,6 +130,52 @@ def breadth_first(spark: SparkSession, edge_df: DataFrame, sources: list[int], m
         cached_edges.unpersist()
 
 
+def separation(edge_df: DataFrame, source: int, target: int, max_depth: int, store: str) -> DataFrame:
+    """``source``, ``target``, the least ``distance`` between them, and ``hits``, the edges by which shortest paths reach the target.
+
+    Two searches run towards each other, from the source along the edges and from the target against them.
+    Each step extends the one with fewer vertices at its end, so neither grows as wide as a search that
+    covers the whole distance. They meet in vertices halfway, from which the shortest paths are followed to
+    the target's last edges. Beyond ``max_depth`` hops the distance is null and there are no hits. Steps are
+    written to ``store``, a new folder.
+    """
+    spark, row = edge_df.sparkSession, "source long, target long, distance int, hits long"
+    if source == target:
+        return spark.createDataFrame([(source, target, 0, 0)], row)
+    links = edge_df.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies")).persist(StorageLevel.MEMORY_AND_DISK)
+    sides = {"from": ("src", "dst"), "to": ("dst", "src")}
+    levels = {side: [spark.createDataFrame([(start,)], "id long")] for side, start in (("from", source), ("to", target))}
+    sizes, met = {"from": 1, "to": 1}, 0
+
+    def step(ids: DataFrame, side: str) -> DataFrame:
+        near, far = sides[side]
+        return ids.withColumnRenamed("id", near).join(links, near).select(F.col(far).alias("id")).distinct()
+
+    try:
+        for depth in range(max_depth):
+            side = min(sizes, key=sizes.get)
+            other = levels["to" if side == "from" else "from"][-1]
+            new = step(levels[side][-1], side)
+            for level in levels[side]:
+                new = new.join(level, "id", "left_anti")
+            watch = Observation(f"separation-{depth}-{uuid.uuid4().hex}")
+            flagged = new.join(other.withColumn("met", F.lit(1)), "id", "left").observe(watch, F.count(F.lit(1)).alias("size"), F.count("met").alias("met"))
+            levels[side].append(spark.read.parquet(storage.write_step(flagged.select("id"), f"{store}/{side}={len(levels[side])}")))
+            sizes[side], met = watch.get["size"], watch.get["met"]
+            if met or not sizes[side]:
+                break
+        if not met:
+            return spark.createDataFrame([(source, target, None, 0)], row)
+        ahead, back = levels["from"], levels["to"]
+        on_path = ahead[-1].join(back[-1], "id", "left_semi") if len(back) > 1 else ahead[-2]
+        for level in back[-2:0:-1]:
+            on_path = step(on_path, "from").join(level, "id", "left_semi")
+        hits = links.where(F.col("dst") == target).join(on_path.withColumnRenamed("id", "src"), "src").agg(F.sum("copies")).first()[0]
+        return spark.createDataFrame([(source, target, len(ahead) + len(back) - 2, hits)], row)
+    finally:
+        links.unpersist()
+
+
 def shortest_path(edge_df: DataFrame, levels: DataFrame, source: int, target: int, store: str) -> DataFrame:
     """``step`` and ``id`` of the vertices on the path from ``source`` to ``target`` with the fewest hops.
 
