@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 
 from rillet.llm.words import read_table
 
-#: The sample: texts for each language, characters taken of each, and bytes of a dictionary.
-SAMPLE_TEXTS, SAMPLE_CHARS, DICTIONARY_BYTES = 2_000, 500, 110_000
-#: Languages that can be learned, the most frequent ones first.
-MAX_LANGUAGES = 200
+#: Different texts that teach a language. They are used whole, and every language is learned.
+SAMPLE_TEXTS = 64
 #: Bytes compressed at once, so that the dictionary counts throughout a long text.
 SEGMENT = 1_000
 LEVEL = 6
@@ -43,16 +41,15 @@ def learn(labelled: DataFrame) -> dict[str, bytes]:
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "text", F.xxhash64("text").alias("hash"))
     texts = rows.groupBy("lang", "hash").count()
-    langs = F.broadcast(texts.groupBy("lang").agg(F.sum("count").alias("count"), F.count("*").alias("n_texts")).orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES))
+    langs = texts.groupBy("lang").agg(F.sum("count").alias("count"), F.count("*").alias("n_texts"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    few = F.pmod("hash", F.lit(1 << 31)) < F.lit(4 * SAMPLE_TEXTS) / F.col("n_texts") * (1 << 31)  # before they are ranked
+    few = F.pmod("hash", F.lit(1 << 31)) < F.lit(8 * SAMPLE_TEXTS) / F.col("n_texts") * (1 << 31)  # before they are ranked
     picked = texts.select("lang", "hash").join(langs, "lang").where(few).select("lang", "count", "hash").withColumn("rank", rank).where(F.col("rank") <= SAMPLE_TEXTS)
-    sample = (rows.join(F.broadcast(picked), ["lang", "hash"]).groupBy("count", "lang", "rank")
-              .agg(F.min(F.substring("text", 1, SAMPLE_CHARS)).alias("text")))
-    texts: dict[str, list[bytes]] = {}
+    sample = rows.join(F.broadcast(picked), ["lang", "hash"]).groupBy("count", "lang", "rank").agg(F.min("text").alias("text"))
+    known: dict[str, dict[bytes, None]] = {}
     for row in sample.orderBy(F.desc("count"), "lang", "rank").toLocalIterator():
-        texts.setdefault(row.lang, []).append(normalised(row.text))
-    return {lang: b" ".join(parts)[:DICTIONARY_BYTES] for lang, parts in texts.items()}
+        known.setdefault(row.lang, {}).update(dict.fromkeys(normalised(row.text).split()))
+    return {lang: b" ".join(words) for lang, words in known.items()}
 
 
 class Classifier:

@@ -129,3 +129,15 @@ def test_long_and_odd_messages(spark):
     rows = [(1, long, "x"), (2, "> line 700\n> line 701\nseen", "x"), (3, None, None), (3, None, None), (3, "other", "x"), (4, ">" * 5000 + "deep\n" + "y" * 1_000_000, "x")]
     got = quoted_replies.linked(spark.createDataFrame(rows, "message_id long, text string, lines string")).collect()
     assert {r.message_id: r.parent_id for r in got} == {1: None, 2: 1, 3: None, 4: None} and len(got) == 5
+
+
+def test_learns_every_language_from_whole_texts(spark):
+    # 250 made-up languages with a syllable of their own; it first occurs late in each text.
+    letters = "abcdefghijklmnop"
+    own = [letters[k // 16] + letters[k % 16] for k in range(250)]
+    say = lambda k, seed: "same start " * 100 + " ".join(own[k] + random.Random(seed).choice(["um", "is", "or", "et"]) + own[k] for _ in range(8))
+    rows = [(say(k, n), f"l{k}") for k in range(250) for n in range(3)]
+    known = language.learn(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(known) == 250
+    classifier = language.Classifier(known)
+    assert sum(classifier.predict(say(k, 9))[0] == f"l{k}" for k in range(0, 250, 5)) >= 48
