@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators import graph, storage
+from rillet.operators import graph, keyed_table, storage
 from rillet.sources import tables
 from rillet.sources.parsing import catalog_line_used, catalog_titles, rating_fields, vertex_names
 
@@ -93,44 +93,51 @@ def ingest_vertex_names(spark: SparkSession, folder: str, out: str) -> Stored:
     return Stored(spark.read.parquet(path), None, path)
 
 
-def upsert_titles(stored: DataFrame | None, batch_lines: DataFrame) -> DataFrame:
-    """Merge one batch of catalogue lines into the stored item-to-title table.
-
-    Within the batch the latest used line per id wins; its title replaces the stored one or adds
-    the id. Ids the batch does not use keep their stored title.
-    """
-    fresh = catalog_titles(batch_lines)
-    if stored is None:
-        return fresh
+def upsert_titles(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The stored titles, replaced or extended by fresh ones."""
     return fresh.unionByName(stored.join(fresh.select("item_id"), "item_id", "left_anti"))
 
 
-VERSION_PREFIX = "through="
-
-
-def catalog_title_upsert(spark: SparkSession, folder: str, out: str, batches: int = 4) -> DataFrame:
+def catalog_title_upsert(spark: SparkSession, folder: str, out: str, batches: int = 4, parts: int = 16) -> DataFrame:
     """Bring the stored title table up to date with the catalogue, in ``batches`` runs of lines.
 
-    Each stored version is named after the last ``line_no`` it covers. A run starts behind the latest
-    committed version, so it picks up lines that arrived since, whatever the batch count was, and a
-    stop at any point leaves the same final table.
+    Within a batch the latest used line of an id wins. Each version of the table is named after the last
+    ``line_no`` it covers. A run starts behind the latest committed one, so it picks up lines that arrived
+    since, whatever the batch count was, and a stop at any point leaves the same final table. The table is
+    dealt into ``parts`` by id, and a batch rewrites those that its ids fall into.
     """
     lines = tables.read_catalog_lines(spark, folder)
-    covered, current = None, None
-    for name in sorted(storage.subfolders(spark, out), reverse=True):
-        done = storage.committed_attempt(spark, f"{out}/{name}") if name.startswith(VERSION_PREFIX) else None
-        if done:
-            covered, current = int(name.removeprefix(VERSION_PREFIX)), spark.read.parquet(done)
-            break
+    covered = keyed_table.latest_version(spark, out)
     new = lines if covered is None else lines.where(F.col("line_no") > covered)
     span = new.agg(F.min("line_no").alias("lo"), F.max("line_no").alias("hi")).first()
     if span["lo"] is not None:
         width = -(-(span["hi"] - span["lo"] + 1) // max(1, batches))
         for start in range(span["lo"], span["hi"] + 1, width):
             end = min(start + width - 1, span["hi"])
-            merged = upsert_titles(current, lines.where(F.col("line_no").between(start, end)))
-            current = spark.read.parquet(storage.write_step(merged, f"{out}/{VERSION_PREFIX}{end:019d}"))
-    return current if current is not None else spark.createDataFrame([], "item_id long, title string")
+            keyed_table.merge(out, end, catalog_titles(lines.where(F.col("line_no").between(start, end))), ["item_id"], upsert_titles, parts)
+    return keyed_table.read(spark, out, "item_id long, title string")
+
+
+def _current(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """For each user and item the rating of the latest time, then the highest; no time counts as the oldest."""
+    best = stored.unionByName(new).groupBy("user_id", "item_id").agg(F.max(F.struct("epoch_s", "rating")).alias("best"))
+    return best.select("user_id", "item_id", "best.rating", "best.epoch_s")
+
+
+def current_ratings_from_files(spark: SparkSession, files: str, out: str, parts: int = 16) -> DataFrame:
+    """Merge the text files in ``files`` that earlier runs have not seen into a table of current ratings.
+
+    A stream notes which files are done, also across a stop. Unreadable lines are kept whole under
+    ``out/lines``. The result depends on the lines alone, not on files, their order or the number of runs.
+    """
+    def take(lines: DataFrame, batch_id: int) -> None:
+        valid = ingest_rating_lines(lines, f"{out}/lines/batch={batch_id:09d}").valid
+        keyed_table.merge(f"{out}/table", batch_id, _current(valid.limit(0), valid), ["user_id", "item_id"], _current, parts)
+
+    query = (spark.readStream.text(files).writeStream.foreachBatch(take).option("checkpointLocation", f"{out}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return keyed_table.read(spark, f"{out}/table", tables.RATINGS_SCHEMA)
 
 
 def ingest_rating_lines(lines: DataFrame, out: str) -> Stored:
