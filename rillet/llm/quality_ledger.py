@@ -1,8 +1,8 @@
 """Quality rules kept as a ledger: one bit for each failed rule, beside the measurements.
 
-Every rule is evaluated once for each document. A policy is a named set of rules that reject; it
-only reads the bits, so a new policy version, or the question what a rule costs, needs no second
-pass over the texts. All of it is built-in Spark expressions inside one scan, without a shuffle.
+Every rule is evaluated once for each document, and the ledger can be stored without the texts. A policy
+is a named set of rules that reject, in numbered versions. It only reads the bits, so a new version, or
+the question what a rule costs, needs no second pass over the texts. All of it is built-in Spark expressions inside one scan, without a shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.words import SPACES, read_table
+from rillet.operators import storage
+from rillet.session import run_folder
 
 #: Characters that mark tables, markup and masked text rather than prose.
 SYMBOLS = "#*$%&|<>"
@@ -28,10 +30,11 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "duplicate_lines": lambda m: 2 * m.n_dup_lines > m.n_lines,
     "word_length": lambda m: (m.word_chars < 2 * m.n_words) | (m.word_chars > 15 * m.n_words),
 }
-#: Versions of the policy, by name: the rules whose failure rejects a text.
-POLICIES: dict[str, Sequence[str]] = {
-    "base": ("few_words", "repeated_words"),
-    "prose": ("few_words", "repeated_words", "symbols", "duplicate_lines", "word_length"),
+#: The rules whose failure rejects a text, by policy and version. A changed policy gets a new version, and
+#: the old ones stay, so that earlier decisions can be repeated.
+POLICIES: dict[str, dict[int, Sequence[str]]] = {
+    "base": {1: ("few_words", "repeated_words")},
+    "prose": {1: ("few_words", "repeated_words", "symbols", "duplicate_lines", "word_length")},
 }
 
 
@@ -91,9 +94,24 @@ def mask(names: Sequence[str], rules: Mapping[str, object] = RULES) -> int:
     return sum(1 << k for k, name in enumerate(rules) if name in names)
 
 
-def fails(policy: str) -> Column:
+def rules_of(policy: str, version: int | None = None) -> Sequence[str]:
+    """The rules of a version of a policy, the latest one unless given."""
+    return POLICIES[policy][max(POLICIES[policy]) if version is None else version]
+
+
+def fails(policy: str, version: int | None = None) -> Column:
     """Whether a document of a ledger fails a rule of the policy."""
-    return F.col("ledger.failures").bitwiseAND(F.lit(mask(POLICIES[policy]))) != 0
+    return F.col("ledger.failures").bitwiseAND(F.lit(mask(rules_of(policy, version)))) != 0
+
+
+def stored_ledger(docs: DataFrame, store: str) -> DataFrame:
+    """``doc_id`` and ``ledger`` of ``docs``, written to ``store``; policies and ablations need no more.
+
+    A ledger that ``store`` holds already is read again, and ``docs`` isn't looked at.
+    """
+    spark = docs.sparkSession
+    path = storage.committed_attempt(spark, store) or storage.write_step(quality_ledger(docs.select("doc_id", "text")).select("doc_id", "ledger"), store)
+    return spark.read.parquet(path)
 
 
 def passing(docs: DataFrame, policy: str) -> DataFrame:
@@ -106,14 +124,14 @@ def passing(docs: DataFrame, policy: str) -> DataFrame:
     return ledger.where(~fails(policy) & (F.col("number") >= 0)).select("doc.*")
 
 
-def ablations(ledger: DataFrame, policy: str) -> DataFrame:
+def ablations(ledger: DataFrame, policy: str, version: int | None = None) -> DataFrame:
     """For each rule of a policy: documents that fail it, and those that only it rejects.
 
     The ledger is first counted by its bits, so at most one row for each combination of failed
     rules is looked at again. ``n_rescued`` documents would stay if the rule were dropped.
     """
-    counts = ledger.groupBy(F.col("ledger.failures").bitwiseAND(F.lit(mask(POLICIES[policy]))).alias("bits")).count()
-    rules = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(mask([name])).cast("long").alias("bit")) for name in POLICIES[policy]]))
+    counts = ledger.groupBy(F.col("ledger.failures").bitwiseAND(F.lit(mask(rules_of(policy, version)))).alias("bits")).count()
+    rules = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(mask([name])).cast("long").alias("bit")) for name in rules_of(policy, version)]))
     sum_if = lambda test: F.coalesce(F.sum(F.when(test, F.col("count"))), F.lit(0))
     return (counts.select("bits", "count", rules.alias("r")).groupBy("r.rule")
             .agg(sum_if(F.col("bits").bitwiseAND(F.col("r.bit")) != 0).alias("n_failed"),
@@ -127,6 +145,6 @@ def quality_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
                          fails("base").alias("base_failed"), (~fails("prose")).alias("kept"), "ledger.failures")
 
 
-def rule_ablation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """For each quality rule: how many documents fail it, and how many only it rejects."""
-    return ablations(quality_ledger(read_table(spark, folder, "documents").select("text")), "prose")
+def rule_ablation_job(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """For each quality rule: how many documents fail it, and how many only it rejects, from the stored ledger."""
+    return ablations(stored_ledger(read_table(spark, folder, "documents"), store or run_folder(spark, "quality_ledger")), "prose")

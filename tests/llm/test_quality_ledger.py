@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from rillet.llm.quality_ledger import POLICIES, ablations, fails, mask, passing, quality_ledger
+from rillet.llm.quality_ledger import POLICIES, ablations, fails, mask, passing, quality_ledger, rules_of, stored_ledger
 from tests.llm.rows import SCHEMA, docs, odd_texts, text
 
 
@@ -37,10 +37,10 @@ def test_policies_read_the_bits(spark):
     for policy in POLICIES:
         by_name = {r.rule: r for r in ablations(ledger, policy).collect()}
         rejected = ledger.where(fails(policy))
-        for rule in POLICIES[policy]:
+        for rule in rules_of(policy):
             bit = mask([rule])
             assert by_name[rule].n_failed == ledger.where(F.col("ledger.failures").bitwiseAND(F.lit(bit)) != 0).count()
-            others = [r for r in POLICIES[policy] if r != rule]
+            others = [r for r in rules_of(policy) if r != rule]
             still = ledger.where(F.col("ledger.failures").bitwiseAND(F.lit(mask(others))) != 0).count()
             assert by_name[rule].n_rescued == rejected.count() - still
     assert not {40, 41, 5, 6} & {r.doc_id for r in passing(docs(spark, odd_texts()), "prose").collect()}
@@ -49,3 +49,15 @@ def test_policies_read_the_bits(spark):
 def test_empty_table(spark):
     assert passing(spark.createDataFrame([], SCHEMA), "prose").columns == ["doc_id", "text", "row", "doc", "node"]
     assert quality_ledger(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_versions_read_the_stored_ledger_without_texts(spark, tmp_path, monkeypatch):
+    texts = docs(spark, odd_texts() + [(40, "# " * 5 + text(30, 3))])
+    stored_ledger(texts, str(tmp_path / "ledger"))
+    ledger = stored_ledger(texts.where("raise_error('read again') is null"), str(tmp_path / "ledger"))
+    assert ledger.columns == ["doc_id", "ledger"] and ledger.count() == texts.count()
+    monkeypatch.setitem(POLICIES, "prose", POLICIES["prose"] | {2: ("few_words",)})
+    kept = lambda version: {r.doc_id for r in ledger.where(~fails("prose", version)).collect()}
+    assert 40 not in kept(1) and 40 in kept(2) and kept(None) == kept(2)
+    assert [r.rule for r in ablations(ledger, "prose").collect()] == ["few_words"]
+    assert ablations(ledger, "prose", 1).count() == 5
