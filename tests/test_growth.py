@@ -41,3 +41,10 @@ def _crowd(spark):
 def test_pairs_of_one_batch_are_not_summed_again(spark, tmp_path):
     streams.streaming_item_similarity_job(spark, data_dir("sf0.001"), str(tmp_path))
     assert "Exchange" not in _plan(streamed.current_similarities(spark, str(tmp_path)))
+
+
+def test_pairs_are_formed_once_for_both_of_their_items(spark):
+    pairs = spark.createDataFrame([(1, 2, 0.5, 3)], "item_a long, item_b long, score double, strength long")
+    both = similarity.both_orientations(pairs)
+    assert sorted(map(tuple, both.collect())) == [(1, 2, 0.5, 3), (2, 1, 0.5, 3)]
+    assert "Union" not in _plan(both)
