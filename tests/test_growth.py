@@ -48,3 +48,7 @@ def test_pairs_are_formed_once_for_both_of_their_items(spark):
     both = similarity.both_orientations(pairs)
     assert sorted(map(tuple, both.collect())) == [(1, 2, 0.5, 3), (2, 1, 0.5, 3)]
     assert "Union" not in _plan(both)
+
+
+def test_own_items_are_left_out_without_another_join(spark):
+    assert "LeftAnti" not in _plan(similarity_plans.item_recommendations_job(spark, data_dir("sf0.001")))
