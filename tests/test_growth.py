@@ -38,6 +38,14 @@ def _crowd(spark):
         (1 + (F.col("user_id") + F.col("i")) % 5).cast("double").alias("rating"))
 
 
+def test_more_pairs_get_more_tasks(spark, monkeypatch):
+    ratings = _crowd(spark)
+    monkeypatch.setattr(similarity, "TASK_PAIRS", 500)
+    pairs = similarity.item_similarities(ratings)
+    assert pairs.rdd.getNumPartitions() > 20
+    assert pairs.agg(F.sum("strength")).first()[0] == ratings.alias("a").join(ratings.alias("b"), "user_id").where("a.item_id < b.item_id").count()
+
+
 def test_pairs_of_one_batch_are_not_summed_again(spark, tmp_path):
     streams.streaming_item_similarity_job(spark, data_dir("sf0.001"), str(tmp_path))
     assert "Exchange" not in _plan(streamed.current_similarities(spark, str(tmp_path)))
