@@ -105,7 +105,8 @@ def without_close_copies(spark: SparkSession, folder: str, run_dir: str, span: i
         near = [p for n in range(max(number - span, 0), number) if (p := storage.committed_attempt(spark, sinks.batch_step(published, n)))]
         if near:
             old = spark.read.parquet(*near).select(*[F.col(c).alias(f"old_{c}") for c in RATING])
-            new = new.join(old, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in RATING], "left_anti")
+            # Deliveries have no size bound, so none is gathered and sent to every task.
+            new = new.join(old.hint("shuffle_merge"), [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in RATING], "left_anti")
         publish(new, number)
 
     take_each(spark, folder, run_dir, take)

@@ -60,3 +60,10 @@ def test_pairs_are_formed_once_for_both_of_their_items(spark):
 
 def test_own_items_are_left_out_without_another_join(spark):
     assert "LeftAnti" not in _plan(similarity_plans.item_recommendations_job(spark, data_dir("sf0.001")))
+
+
+def test_deliveries_are_not_broadcast(spark, tmp_path, written):
+    rows = [(1, 5, 7, 4.0, 9), (2, 5, 7, 4.0, 9), (2, 5, 8, None, None)]  # made-up ratings
+    spark.createDataFrame(rows, tables.SCHEMAS["rating_deliveries"]).write.parquet(str(tmp_path / "in" / "rating_deliveries.parquet"))
+    got = streams.streaming_dedup_ratings_bounded_job(spark, str(tmp_path / "in"), str(tmp_path / "run"))
+    assert got.count() == 2 and not [plan for plan in written if "Broadcast" in plan]
