@@ -62,6 +62,11 @@ def test_own_items_are_left_out_without_another_join(spark):
     assert "LeftAnti" not in _plan(similarity_plans.item_recommendations_job(spark, data_dir("sf0.001")))
 
 
+def test_pairs_are_stored_where_they_were_summed(spark, tmp_path, written):
+    similarity_plans.stored_pairs(_crowd(spark), str(tmp_path))
+    assert "rangepartitioning" not in written[0]
+
+
 def test_deliveries_are_not_broadcast(spark, tmp_path, written):
     rows = [(1, 5, 7, 4.0, 9), (2, 5, 7, 4.0, 9), (2, 5, 8, None, None)]  # made-up ratings
     spark.createDataFrame(rows, tables.SCHEMAS["rating_deliveries"]).write.parquet(str(tmp_path / "in" / "rating_deliveries.parquet"))
