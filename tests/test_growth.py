@@ -67,6 +67,12 @@ def test_pairs_are_stored_where_they_were_summed(spark, tmp_path, written):
     assert "rangepartitioning" not in written[0]
 
 
+def test_influence_broadcasts_no_vertices(spark, tmp_path, written):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (1, 4)], "src long, dst long")
+    graph.influence(edges, str(tmp_path), tolerance=0.1)
+    assert len(written) > 1 and not [plan for plan in written if "Broadcast" in plan]
+
+
 def test_deliveries_are_not_broadcast(spark, tmp_path, written):
     rows = [(1, 5, 7, 4.0, 9), (2, 5, 7, 4.0, 9), (2, 5, 8, None, None)]  # made-up ratings
     spark.createDataFrame(rows, tables.SCHEMAS["rating_deliveries"]).write.parquet(str(tmp_path / "in" / "rating_deliveries.parquet"))
