@@ -156,7 +156,7 @@ def _cut(size: int):
     @F.pandas_udf("text string, n_words long, n_removed long")
     def udf(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([cut(*x) for x in zip(texts, places)], columns=["text", "n_words", "n_removed"])
-    return udf
+    return udf.asNondeterministic()  # else a filter on the result cuts every text once more, in another process
 
 
 def with_versions(docs: DataFrame) -> DataFrame:

@@ -71,3 +71,9 @@ def test_job_digest(spark, small_dir):
     table = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()
     want = {i: (n, gone, hashlib.sha256(kept.encode()).hexdigest()) for i, (n, gone, kept) in expected([tuple(r) for r in table]).items()}
     assert {r.doc_id: tuple(r)[1:4] for r in repeated_passages_job(spark, small_dir).collect()} == want
+
+
+def test_texts_are_cut_once(spark):
+    docs = spark.createDataFrame([(1, "a b c", 5)], "doc_id long, text string, n_chars long")
+    plan = cut_repeated_passages(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
