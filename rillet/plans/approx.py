@@ -77,7 +77,7 @@ def approx_similar_items(ratings: DataFrame, anchor: int, min_score: float, min_
     """The ``k`` best neighbours of ``anchor`` among the likely ones, with exact scores."""
     anchors = ratings.sparkSession.createDataFrame([(int(anchor),)], "item_id long")
     few = likely_neighbours(ratings, anchor, min_score, min_strength, raters).union(anchors)
-    scored = similarity.anchored_similarities(ratings.join(few, "item_id", "left_semi"), anchors)
+    scored = similarity.anchored_similarities(ratings.join(few, "item_id", "left_semi"), anchors, similarity.user_tasks(ratings))
     best = ranking.top_k(similarity.qualified(scored, min_score, min_strength).drop("anchor_id"), similarity.best_first(), k)
     return best.select(F.col("rank").cast("int").alias("rank"), "item_id", "score", "strength")
 

@@ -46,6 +46,14 @@ def test_more_pairs_get_more_tasks(spark, monkeypatch):
     assert pairs.agg(F.sum("strength")).first()[0] == ratings.alias("a").join(ratings.alias("b"), "user_id").where("a.item_id < b.item_id").count()
 
 
+def test_more_ratings_get_more_tasks_around_an_anchor(spark, monkeypatch):
+    ratings, anchors = _crowd(spark), spark.createDataFrame([(1,)], "item_id long")
+    monkeypatch.setattr(similarity, "TASK_ROWS", 100, raising=False)
+    scored = similarity.anchored_similarities(ratings, anchors)
+    assert "hashpartitioning(user_id" in _plan(scored) and ", 40), REPARTITION_BY_NUM" in _plan(scored)
+    assert scored.agg(F.sum("strength")).first()[0] == 400 * 9
+
+
 def test_pairs_of_one_batch_are_not_summed_again(spark, tmp_path):
     streams.streaming_item_similarity_job(spark, data_dir("sf0.001"), str(tmp_path))
     assert "Exchange" not in _plan(streamed.current_similarities(spark, str(tmp_path)))
