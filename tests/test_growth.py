@@ -46,6 +46,16 @@ def test_more_pairs_get_more_tasks(spark, monkeypatch):
     assert pairs.agg(F.sum("strength")).first()[0] == ratings.alias("a").join(ratings.alias("b"), "user_id").where("a.item_id < b.item_id").count()
 
 
+def test_repeated_pairs_need_no_more_tasks(spark, monkeypatch):
+    ratings = _crowd(spark)
+    every = {tuple(row) for row in similarity.item_similarities(ratings).collect()}
+    monkeypatch.setattr(similarity, "TASK_PAIRS", 100)
+    monkeypatch.setattr(similarity, "FEW_TASKS", 10, raising=False)
+    pairs = similarity.item_similarities(ratings, cell_rows=3)
+    assert pairs.rdd.getNumPartitions() == 10
+    assert {tuple(row) for row in pairs.collect()} == every
+
+
 def test_more_ratings_get_more_tasks_around_an_anchor(spark, monkeypatch):
     ratings, anchors = _crowd(spark), spark.createDataFrame([(1,)], "item_id long")
     monkeypatch.setattr(similarity, "TASK_ROWS", 100, raising=False)
