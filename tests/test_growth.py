@@ -96,3 +96,18 @@ def test_deliveries_are_not_broadcast(spark, tmp_path, written):
     spark.createDataFrame(rows, tables.SCHEMAS["rating_deliveries"]).write.parquet(str(tmp_path / "in" / "rating_deliveries.parquet"))
     got = streams.streaming_dedup_ratings_bounded_job(spark, str(tmp_path / "in"), str(tmp_path / "run"))
     assert got.count() == 2 and not [plan for plan in written if "Broadcast" in plan]
+
+
+def test_ratings_are_not_dealt_by_item_to_leave_out_weak_items(spark):
+    rows = [(user, item, 1.0 + user % 5) for user in range(6) for item in (1, 2)] + [(1, 3, 2.0), (2, 3, 2.0)]
+    rows += [(None, 1, 3.0), (None, 2, 3.0), (1, None, 3.0), (1, 4, None), (2, 4, None)]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        strong = similarity.prune_for_strength(ratings, 3)
+        assert "Exchange hashpartitioning" not in _plan(strong)
+        assert {row.item_id for row in strong.collect()} == {1, 2}
+        assert [tuple(row) for row in similarity.item_similarities(ratings, 3).collect()] == [(1, 2, 1.0, 6)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
