@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +113,24 @@ def test_ratings_are_not_dealt_by_item_to_leave_out_weak_items(spark):
         assert [tuple(row) for row in similarity.item_similarities(ratings, 3).collect()] == [(1, 2, 1.0, 6)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_raters_stay_where_their_rows_were_counted(spark):
+    plan = _plan(similarity.item_similarities(_crowd(spark)))
+    assert re.search(r"hashpartitioning\(user_id#\d+L, \d+\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\(user_id#\d+L, \d+\), ENSURE_REQUIREMENTS", plan)
+
+
+@pytest.mark.parametrize("cell_rows", [2, 3, 1000])
+def test_rows_without_user_item_or_rating_form_no_pairs(spark, cell_rows):
+    rows = [(1, item, 1.0 + item % 3) for item in range(1, 8)] + [(1, 2, 3.0), (1, 2, 5.0), (1, 2, 5.0), (2, 1, 4.0), (2, 2, 2.0), (3, 1, 5.0)]
+    odd = [(None, item, 2.0) for item in range(1, 6)] + [(1, None, 2.0), (2, None, 2.0), (2, 3, None)]
+    ratings = spark.createDataFrame(rows + odd, "user_id long, item_id long, rating double")
+    want = {}
+    for user, a, x in rows:
+        for other, b, y in rows:
+            if user == other and a < b:
+                xy, xx, yy, n = want.get((a, b), (0, 0, 0, 0))
+                want[a, b] = xy + x * y, xx + x * x, yy + y * y, n + 1
+    got = {(r.item_a, r.item_b): (r.xy, r.xx, r.yy, r.strength) for r in similarity.pair_totals(ratings, 4, cell_rows).collect()}
+    assert got == want
