@@ -134,3 +134,12 @@ def test_rows_without_user_item_or_rating_form_no_pairs(spark, cell_rows):
                 want[a, b] = xy + x * y, xx + x * x, yy + y * y, n + 1
     got = {(r.item_a, r.item_b): (r.xy, r.xx, r.yy, r.strength) for r in similarity.pair_totals(ratings, 4, cell_rows).collect()}
     assert got == want
+
+
+def test_lists_carry_copies_and_parts_only_where_needed(spark):
+    row = "fame long, item_id long, rating double, copies long, cell int, task int"
+    plain = [(3, 9, 3.0, 1, 0, 1), (2, 8, 2.0, 1, 0, 0), (1, 7, 1.0, 1, 0, 1)]
+    repeated = [(3, 6, 4.0, 2, 0, 5), (2, 5, 5.0, 1, 1, 5)]
+    cells = spark.createDataFrame([(plain, False), (repeated, True)], f"rows array<struct<{row}>>, apart boolean")
+    assert sorted(map(tuple, similarity._lists_for_tasks(cells).collect())) == [
+        (0, [9, 8], [3.0, 2.0], None, None), (1, [9, 8, 7], [3.0, 2.0, 1.0], None, None), (5, [6, 5], [4.0, 5.0], [2, 1], [0, 1])]
